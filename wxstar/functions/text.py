@@ -10,6 +10,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACE_RUN = re.compile(r"\s+")
 
@@ -24,10 +25,9 @@ def canonical_name(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", text)
 
 
-@F.pandas_udf("string")
-def _name_key(names: pd.Series) -> pd.Series:
+def _canonical_names(names: pd.Series) -> pd.Series:
     return names.map(canonical_name, na_action="ignore")
 
 
 def name_key(name: Column) -> Column:
-    return _name_key(name)
+    return F.pandas_udf(_canonical_names, T.StringType())(name)

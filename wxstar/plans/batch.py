@@ -80,3 +80,42 @@ def star_from_daily(raw: DataFrame, target: str) -> RunReport:
         counts["rows_out"],
         hot,
     )
+
+
+def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
+    """Landed responses to a published star under ``target``.
+
+    Rejected responses are quarantined whole, with their reason, and never
+    contribute a row. With no accepted response nothing is published and the
+    previous snapshot stays visible.
+    """
+    from wxstar.sources import payloads as gate
+
+    classified = gate.classify(payloads).checkpoint(eager=True)
+    rejected = classified.where(F.col("reject_reason").isNotNull()).select(
+        *payloads.columns, "reject_reason"
+    )
+    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    days = gate.explode_days(classified).checkpoint(eager=True)
+    readings = star_plan.payload_readings(days)
+    totals = classified.agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    ).first()
+    n_days = days.count()
+    n_facts = readings.select(*star_plan.READING_KEY).distinct().count()
+    log.info(
+        "payloads %d, rejected %d; rows in %d, duplicates removed %d, rows out %d",
+        totals["payloads"],
+        totals["rejected"],
+        n_days,
+        n_days - n_facts,
+        n_facts,
+    )
+    if n_days == 0 and totals["payloads"] == totals["rejected"]:
+        log.warning("no accepted payload; the published star is left as it was")
+        return RunReport(None, 0, totals["rejected"], 0, 0, 0)
+    hot = warn_temperatures(days)
+    snapshot_id = snapshot.write_star(star_plan.build_star(readings), target)
+    log.info("published star snapshot %s", snapshot_id)
+    return RunReport(snapshot_id, n_days, totals["rejected"], n_days - n_facts, n_facts, hot)
