@@ -1,60 +1,94 @@
 """Gapless surrogate keys in first-seen order.
 
 ``row_number()`` over an un-partitioned window would pull every row into one
-task. Instead the rows are range-partitioned on the ordering key (Spark samples
-the key to balance the ranges), sorted inside each range, and numbered locally;
-a per-range count table, whose size is the number of ranges and so bounded by
-the partition count we choose, gives each range its starting offset through a
-broadcast join. The result equals a global ``row_number()`` and does not depend
-on how the input was partitioned. The ordering key must be unique.
+task. Instead the rows are cut into buckets by fixed bounds on the leading
+ordering column (approximate quantiles, so buckets are about equal in size),
+counted per bucket, and numbered with ``row_number()`` inside each bucket; a
+bucket's starting offset is the number of rows in the buckets before it.
+
+Every step is a deterministic function of the set of input rows: the bounds
+are fixed on the driver before any row is numbered, the bucket of a row
+depends only on its key, and the order inside a bucket is the full (unique)
+ordering key. A task that is recomputed after a lost executor therefore
+produces the same keys, and the result equals a global ``row_number()``
+whatever the partitioning of the input. The driver holds only the bounds and
+one count per bucket, both bounded by the bucket count.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_MASK = (1 << 33) - 1  # low bits of monotonically_increasing_id: row index in partition
+DEFAULT_BUCKETS = 64
+_QUANTILE_ERROR = 0.001
+
+
+def bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(DEFAULT_BUCKETS, configured)
 
 
-def _range_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def quantile_bounds(df: DataFrame, lead: Column, buckets: int) -> list[float]:
+    """Strictly increasing inner bounds that cut ``lead`` into about ``buckets`` parts."""
+    probes = [i / buckets for i in range(1, buckets)]
+    values = df.select(lead.cast("double").alias("_lead")).approxQuantile(
+        "_lead", probes, _QUANTILE_ERROR
+    )
+    return sorted({v for v in values if v is not None})
+
+
+def with_bucket(df: DataFrame, lead: Column, bounds: list[float], name: str) -> DataFrame:
+    """Adds ``name``: the bucket of ``lead`` between consecutive ``bounds``."""
+    splits = [float("-inf"), *bounds, float("inf")]
+    staged = df.withColumn("_lead", lead.cast("double"))
+    cut = Bucketizer(splits=splits, inputCol="_lead", outputCol=name, handleInvalid="keep")
+    return cut.transform(staged).withColumn(name, F.col(name).cast("int")).drop("_lead")
 
 
 def number_rows(
     df: DataFrame,
     order: list[str | Column],
     id_col: str,
-    partitions: int | None = None,
+    bounds: list[float] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Adds ``id_col`` = 1..n in ascending order of ``order`` (a unique key)."""
-    n = _range_count(df, partitions)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn(
-            "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))
-        )
-    )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    """Adds ``id_col`` = 1..n in ascending order of ``order`` (a unique key).
+
+    ``bounds`` may be passed in when they were already computed over a
+    superset of the keys (any fixed bounds give the same numbering); by
+    default they are approximate quantiles of the leading column of ``df``.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if bounds is None:
+        bounds = quantile_bounds(df, cols[0], bucket_count(df, buckets))
+    bucketed = with_bucket(df, cols[0], bounds, "_bucket")
+    sizes = sorted(
+        (r["_bucket"], r["_n"])
+        for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()
     )
+    offsets, running = [], 0
+    for bucket, n in sizes:
+        offsets.append((bucket, running))
+        running += n
+    spark = df.sparkSession
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset bigint")
+    inside = Window.partitionBy("_bucket").orderBy(*cols)
     return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(id_col, F.col("_offset") + F.col("_local") + F.lit(1))
-        .drop("_range", "_local", "_offset")
+        bucketed.withColumn("_i", F.row_number().over(inside))
+        .join(F.broadcast(offset_table), "_bucket")
+        .withColumn(id_col, (F.col("_offset") + F.col("_i")).cast("bigint"))
+        .drop("_bucket", "_i", "_offset")
     )
 
 
 def number_small(df: DataFrame, order: list[str | Column], id_col: str) -> DataFrame:
     """Adds ``id_col`` = 1..n with one window; only for tables bounded by a domain.
 
-    Dimensions such as days or weather codes stay small however much data
-    arrives, so one ordered window over them is cheaper than a range shuffle.
+    Dimensions such as calendar days or weather codes stay small however much
+    data arrives, so one ordered window over them is cheaper than bucketing.
     """
     return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

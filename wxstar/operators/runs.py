@@ -18,7 +18,8 @@ MIN_HEAT_WAVE_DAYS = 3
 RAIN_EVENT_MAX_GAP_DAYS = 2
 MAX_FILLED_GAP_DAYS = 3
 
-_BY_PLACE = Window.partitionBy("location_id").orderBy("date")
+def _by_place() -> Window:
+    return Window.partitionBy("location_id").orderBy("date")
 
 
 def _day_number() -> F.Column:
@@ -41,8 +42,8 @@ def rolling_precipitation(history: DataFrame, days: int = 7) -> DataFrame:
 
 
 def day_over_day_change(history: DataFrame) -> DataFrame:
-    prev_date = F.lag("date").over(_BY_PLACE)
-    prev_tmax = F.lag("temperature_2m_max").over(_BY_PLACE)
+    prev_date = F.lag("date").over(_by_place())
+    prev_tmax = F.lag("temperature_2m_max").over(_by_place())
     delta = F.when(
         F.date_add(prev_date, 1) == F.col("date"),
         F.col("temperature_2m_max") - prev_tmax,
@@ -52,7 +53,7 @@ def day_over_day_change(history: DataFrame) -> DataFrame:
 
 def _runs(days: DataFrame) -> DataFrame:
     """Groups rows of consecutive calendar days per place: adds ``_run``."""
-    idx = F.row_number().over(_BY_PLACE)
+    idx = F.row_number().over(_by_place())
     return days.withColumn("_run", F.date_sub(F.col("date"), idx))
 
 
@@ -91,9 +92,9 @@ def heat_waves(history: DataFrame, threshold: float = HOT_DAY_C) -> DataFrame:
 
 def rain_events(history: DataFrame, max_gap: int = RAIN_EVENT_MAX_GAP_DAYS) -> DataFrame:
     rainy = history.where(F.col("rain_sum") > 0)
-    gap = F.datediff(F.col("date"), F.lag("date").over(_BY_PLACE))
+    gap = F.datediff(F.col("date"), F.lag("date").over(_by_place()))
     starts = rainy.withColumn("_new", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
-    running = _BY_PLACE.rowsBetween(Window.unboundedPreceding, 0)
+    running = _by_place().rowsBetween(Window.unboundedPreceding, 0)
     events = starts.withColumn("_event", F.sum("_new").over(running))
     return (
         events.groupBy("location_id", "_event")
@@ -109,8 +110,8 @@ def rain_events(history: DataFrame, max_gap: int = RAIN_EVENT_MAX_GAP_DAYS) -> D
 
 def missing_day_gaps(history: DataFrame) -> DataFrame:
     """Gaps between consecutive present dates, with the readings either side."""
-    nxt = F.lead("date").over(_BY_PLACE)
-    nxt_tmax = F.lead("temperature_2m_max").over(_BY_PLACE)
+    nxt = F.lead("date").over(_by_place())
+    nxt_tmax = F.lead("temperature_2m_max").over(_by_place())
     pairs = history.select(
         "location_id",
         F.col("date").alias("_before"),
@@ -142,7 +143,7 @@ def gap_fill(history: DataFrame, max_missing: int = MAX_FILLED_GAP_DAYS) -> Data
 
 def record_highs(history: DataFrame) -> DataFrame:
     valued = history.where(F.col("temperature_2m_max").isNotNull())
-    earlier = _BY_PLACE.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by_place().rowsBetween(Window.unboundedPreceding, -1)
     with_prev = valued.withColumn("previous_record", F.max("temperature_2m_max").over(earlier))
     return with_prev.where(
         F.col("previous_record").isNull()

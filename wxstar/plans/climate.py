@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxstar.functions import conditions
+from wxstar.functions.sums import exact_sum
 
 BASE_TEMP_C = 18.0
 HEAVY_HITTER_SHARE = 0.10
@@ -33,7 +34,7 @@ def rainfall_by_location_month(history: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_days"),
             F.count_if(F.col("rain_sum") > 0).alias("rain_days"),
-            F.sum("rain_sum").alias("total_rain"),
+            exact_sum("rain_sum").alias("total_rain"),
             F.avg("rain_sum").alias("avg_rain"),
         )
     )
@@ -74,7 +75,7 @@ def rainfall_rollup(history: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("_gid"),
             F.count(F.lit(1)).alias("n_days"),
-            F.sum("rain_sum").alias("total_rain"),
+            exact_sum("rain_sum").alias("total_rain"),
         )
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
@@ -86,7 +87,7 @@ def monthly_rain_pivot(history: DataFrame) -> DataFrame:
         _ym(history)
         .groupBy("location_id", "year")
         .pivot("month", list(range(1, 13)))
-        .agg(F.sum("rain_sum"))
+        .agg(exact_sum("rain_sum"))
     )
     return pivoted.select(
         "location_id", "year", *[F.col(str(m)).alias(f"m{m:02d}") for m in range(1, 13)]

@@ -75,9 +75,24 @@ def build_dim_date(readings: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_location(readings: DataFrame) -> DataFrame:
+def _seen_fields(readings: DataFrame) -> list[str]:
+    return list(readings.schema["_seen"].dataType.names)
+
+
+def _first_order(readings: DataFrame) -> list:
+    """The ordering of ``_first`` (a ``_seen`` struct) as separate columns."""
+    return [F.col("_first").getField(name) for name in _seen_fields(readings)]
+
+
+def seen_bounds(readings: DataFrame) -> list[float]:
+    """Bucket bounds on the leading first-seen column, shared by every numbered table."""
+    lead = F.col("_seen").getField(_seen_fields(readings)[0])
+    return keys.quantile_bounds(readings, lead, keys.bucket_count(readings, None))
+
+
+def build_dim_location(readings: DataFrame, bounds: list[float] | None = None) -> DataFrame:
     firsts = readings.groupBy(*schemas.LOCATION_LABEL).agg(F.min("_seen").alias("_first"))
-    return keys.number_rows(firsts, ["_first"], "location_id").select(
+    return keys.number_rows(firsts, _first_order(readings), "location_id", bounds).select(
         "location_id", *schemas.LOCATION_LABEL
     )
 
@@ -110,6 +125,7 @@ def build_fact(
     dim_date: DataFrame,
     dim_location: DataFrame,
     dim_condition: DataFrame,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     facts = readings.groupBy(*READING_KEY).agg(F.min("_seen").alias("_first"))
     facts = facts.join(F.broadcast(dim_date.select("date", "date_id")), "date", "left")
@@ -117,7 +133,7 @@ def build_fact(
         facts, dim_condition.select("weather_code", "condition_id"), ["weather_code"], True
     )
     facts = _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL, False)
-    numbered = keys.number_rows(facts, ["_first"], "fact_id")
+    numbered = keys.number_rows(facts, _first_order(readings), "fact_id", bounds)
     return numbered.select(
         "fact_id",
         "date_id",
@@ -131,8 +147,9 @@ def build_fact(
 
 
 def build_star(readings: DataFrame) -> Star:
+    bounds = seen_bounds(readings)
     dim_date = build_dim_date(readings)
-    dim_location = build_dim_location(readings)
+    dim_location = build_dim_location(readings, bounds)
     dim_condition = build_dim_condition(readings)
-    fact = build_fact(readings, dim_date, dim_location, dim_condition)
+    fact = build_fact(readings, dim_date, dim_location, dim_condition, bounds)
     return Star(dim_date, dim_location, dim_condition, fact)
