@@ -23,3 +23,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
     return ((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000)).cast("bigint")
+
+
+def utc_midnight_after(day: Column) -> Column:
+    """The instant that ends ``day`` in UTC (midnight of the next day), as a TIMESTAMP."""
+    return F.timestamp_seconds((F.unix_date(day) + F.lit(1)) * F.lit(86_400))

@@ -46,6 +46,10 @@ def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return clean_ops.row_accounting(raw, clean_ops.daily_clean(raw))
 
 
+def rows_to_payload_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_ops.rows_to_payload_arrays(_clean(spark, folder))
+
+
 def temperature_range_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.temperature_range_report(_clean(spark, folder))
 

@@ -265,3 +265,14 @@ SELECT CAST(isodow(d.date) AS INTEGER) AS weekday_number, d.day_of_week, count(*
   avg(f.temperature_2m_max) AS avg_temp_max, avg(f.temperature_2m_min) AS avg_temp_min
 FROM fact_weather f JOIN dim_date d USING (date_id)
 GROUP BY 1, 2"""
+
+ROWS_TO_PAYLOAD_ARRAYS = f"""
+WITH {CLEAN_CTES}
+SELECT fetch_seq, min(location_id) AS location_id, CAST(count(*) AS INTEGER) AS n_days,
+  list(date ORDER BY date, arrival_seq) AS dates,
+  list(temperature_2m_max ORDER BY date, arrival_seq) AS temperature_2m_max,
+  list(temperature_2m_min ORDER BY date, arrival_seq) AS temperature_2m_min,
+  list(precipitation_sum ORDER BY date, arrival_seq) AS precipitation_sum,
+  list(rain_sum ORDER BY date, arrival_seq) AS rain_sum,
+  list(weather_code ORDER BY date, arrival_seq) AS weather_code
+FROM clean GROUP BY fetch_seq"""

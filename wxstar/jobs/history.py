@@ -11,7 +11,7 @@ from wxstar import session
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import forecast, monitoring, runs
 from wxstar.operators import history as hist
-from wxstar.plans import climate
+from wxstar.plans import climate, clustering, models
 from wxstar.sinks import history as history_sink
 from wxstar.sources.tables import read_daily_raw, read_locations, table_path
 
@@ -174,3 +174,21 @@ def forecast_bias_correction(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.late_fetches(_raw(spark, folder))
+
+
+def climate_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Six climate types of places from their long-run temperature and precipitation."""
+    return clustering.kmeans(clustering.place_features(_history(spark, folder)))
+
+
+def rain_occurrence_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain / no rain predicted for held-out (latest) days from the day's other readings."""
+    return models.rain_classifier(_history(spark, folder))
+
+
+def temperature_normal_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Residuals per place of daily maxima against a latitude-and-season normal."""
+    from wxstar.sources.fetch import fetchable
+
+    places = fetchable(read_locations(spark, table_path(folder, "locations")))
+    return models.normal_residuals(_history(spark, folder), places)

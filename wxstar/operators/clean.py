@@ -160,3 +160,40 @@ def daylight_hours_report(clean: DataFrame) -> DataFrame:
         "daylight_duration",
         calendar.daylight_hours(F.col("daylight_duration")).alias("daylight_hours"),
     )
+
+
+# Columns packed into per-fetch arrays, in output order.
+PACKED_COLUMNS = [
+    "temperature_2m_max",
+    "temperature_2m_min",
+    "precipitation_sum",
+    "rain_sum",
+    "weather_code",
+]
+
+
+def _field(name: str):
+    """A one-argument lambda taking field ``name`` of an array element."""
+    return lambda element: element[name]
+
+
+def rows_to_payload_arrays(clean: DataFrame) -> DataFrame:
+    """One record per fetch with date-ordered parallel arrays, the response's own shape.
+
+    A fetch covers a bounded window of days, so each group holds at most that
+    many rows. Rows are collected as structs and sorted by (date, arrival_seq),
+    which keeps element i of every array on the same row and a NULL value as
+    a NULL element.
+    """
+    row = F.struct("date", "arrival_seq", *PACKED_COLUMNS)
+    packed = clean.groupBy("fetch_seq").agg(
+        F.min("location_id").alias("location_id"),
+        F.array_sort(F.collect_list(row)).alias("_rows"),
+    )
+    return packed.select(
+        "fetch_seq",
+        "location_id",
+        F.size("_rows").alias("n_days"),
+        F.transform("_rows", lambda r: r["date"]).alias("dates"),
+        *[F.transform("_rows", _field(c)).alias(c) for c in PACKED_COLUMNS],
+    )
