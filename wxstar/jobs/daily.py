@@ -104,9 +104,11 @@ def _published_star(spark: SparkSession, folder: str) -> star_plan.Star:
     return snapshot.read_star(spark, target, report.snapshot_id)
 
 
-def _star(spark: SparkSession, folder: str) -> star_plan.Star:
-    """The star of the current input, planned without writing it."""
-    return star_plan.build_star(_readings(spark, folder))
+def _report_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(fact_weather, dim_date) of the current input's star, as the date reports read them."""
+    readings = _readings(spark, folder)
+    dim_date = star_plan.build_dim_date(readings)
+    return star_plan.fact_measures(readings, dim_date), dim_date
 
 
 def star_key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +120,8 @@ def star_fact_count_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rainfall_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rainfall_by_month(_star(spark, folder))
+    return analytics.rainfall_by_month(*_report_tables(spark, folder))
 
 
 def temperature_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.temperature_by_weekday(_star(spark, folder))
+    return analytics.temperature_by_weekday(*_report_tables(spark, folder))

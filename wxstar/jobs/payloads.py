@@ -46,8 +46,9 @@ def star_batch_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rainfall_by_month_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    star = star_plan.build_star(star_plan.payload_readings(_days(spark, folder)))
-    return analytics.rainfall_by_month(star)
+    readings = star_plan.payload_readings(_days(spark, folder))
+    dim_date = star_plan.build_dim_date(readings)
+    return analytics.rainfall_by_month(star_plan.fact_measures(readings, dim_date), dim_date)
 
 
 def staged_three_task_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,16 +88,12 @@ def daily_clean(raw: DataFrame) -> DataFrame:
     partial on the map side, so copies inside a partition merge before the
     shuffle.
     """
-    first = F.min(F.struct("arrival_seq", "landed_at")).alias("_first")
     return (
         usable_rows(raw)
         .groupBy(*COPY_KEY)
-        .agg(first)
-        .withColumns(
-            {
-                "arrival_seq": F.col("_first.arrival_seq"),
-                "landed_at": F.col("_first.landed_at"),
-            }
+        .agg(
+            F.min("arrival_seq").alias("arrival_seq"),
+            F.min_by("landed_at", "arrival_seq").alias("landed_at"),
         )
         .select(*CLEAN_COLUMNS)
     )

@@ -1,28 +1,26 @@
 """Gapless surrogate keys in first-seen order.
 
 ``row_number()`` over an un-partitioned window would pull every row into one
-task. Instead the rows are cut into buckets by fixed bounds on the leading
-ordering column (approximate quantiles, so buckets are about equal in size),
-counted per bucket, and numbered with ``row_number()`` inside each bucket; a
-bucket's starting offset is the number of rows in the buckets before it.
-
-Every step is a deterministic function of the set of input rows: the bounds
-are fixed on the driver before any row is numbered, the bucket of a row
-depends only on its key, and the order inside a bucket is the full (unique)
-ordering key. A task that is recomputed after a lost executor therefore
-produces the same keys, and the result equals a global ``row_number()``
-whatever the partitioning of the input. The driver holds only the bounds and
-one count per bucket, both bounded by the bucket count.
+task. Instead the rows are cut into buckets by bounds on the leading ordering
+column (equal-width ranges between its exact minimum and maximum), counted per
+bucket, and numbered with ``row_number()`` inside each bucket; a bucket's
+starting offset is the number of rows in the buckets before it, taken from a
+running sum over the small table of bucket counts.
+
+Everything stays one lazy plan: the key range is a scalar subquery of exact
+aggregates, so the count and the numbering see the same bounds, and a task
+recomputed after a lost executor produces the same keys. The bucket of a row depends only on its key and the order
+inside a bucket is the full (unique) ordering key, so the result equals a
+global ``row_number()`` whatever the partitioning of the input. When a report
+never reads the key, column pruning removes the numbering from its plan.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
-_QUANTILE_ERROR = 0.001
 
 
 def bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -32,54 +30,44 @@ def bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(DEFAULT_BUCKETS, configured)
 
 
-def quantile_bounds(df: DataFrame, lead: Column, buckets: int) -> list[float]:
-    """Strictly increasing inner bounds that cut ``lead`` into about ``buckets`` parts."""
-    probes = [i / buckets for i in range(1, buckets)]
-    values = df.select(lead.cast("double").alias("_lead")).approxQuantile(
-        "_lead", probes, _QUANTILE_ERROR
-    )
-    return sorted({v for v in values if v is not None})
-
+def with_bucket(df: DataFrame, lead: Column, buckets: int, name: str) -> DataFrame:
+    """Adds ``name``: the bucket 0..buckets-1 of ``lead`` among equal-width key ranges.
 
-def with_bucket(df: DataFrame, lead: Column, bounds: list[float], name: str) -> DataFrame:
-    """Adds ``name``: the bucket of ``lead`` between consecutive ``bounds``."""
-    splits = [float("-inf"), *bounds, float("inf")]
-    staged = df.withColumn("_lead", lead.cast("double"))
-    cut = Bucketizer(splits=splits, inputCol="_lead", outputCol=name, handleInvalid="keep")
-    return cut.transform(staged).withColumn(name, F.col(name).cast("int")).drop("_lead")
+    The range is the exact minimum and maximum of the leading key, read from
+    one scalar subquery; exact aggregates give the same bounds however often
+    they are evaluated. Landing sequence numbers are dense, so equal-width
+    ranges hold about equal numbers of rows; an uneven spread only makes some
+    buckets larger, never the numbering wrong.
+    """
+    key = lead.cast("double")
+    span = df.select(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi")).alias("_s")).scalar()
+    staged = df.withColumn("_span", span)
+    lo, hi = F.col("_span.lo"), F.col("_span.hi")
+    width = (hi - lo) / F.lit(float(buckets)) + F.lit(1e-9)
+    index = F.floor((key - lo) / width).cast("int")
+    bucket = F.coalesce(F.least(F.greatest(index, F.lit(0)), F.lit(buckets - 1)), F.lit(0))
+    return staged.withColumn(name, bucket).drop("_span")
 
 
 def number_rows(
     df: DataFrame,
     order: list[str | Column],
     id_col: str,
-    bounds: list[float] | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Adds ``id_col`` = 1..n in ascending order of ``order`` (a unique key).
-
-    ``bounds`` may be passed in when they were already computed over a
-    superset of the keys (any fixed bounds give the same numbering); by
-    default they are approximate quantiles of the leading column of ``df``.
-    """
+    """Adds ``id_col`` = 1..n in ascending order of ``order`` (a unique key)."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if bounds is None:
-        bounds = quantile_bounds(df, cols[0], bucket_count(df, buckets))
-    bucketed = with_bucket(df, cols[0], bounds, "_bucket")
-    sizes = sorted(
-        (r["_bucket"], r["_n"])
-        for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()
+    bucketed = with_bucket(df, cols[0], bucket_count(df, buckets), "_bucket")
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per bucket, so the broadcast is bounded by the bucket count.
+    offsets = sizes.select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    offsets, running = [], 0
-    for bucket, n in sizes:
-        offsets.append((bucket, running))
-        running += n
-    spark = df.sparkSession
-    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset bigint")
     inside = Window.partitionBy("_bucket").orderBy(*cols)
     return (
         bucketed.withColumn("_i", F.row_number().over(inside))
-        .join(F.broadcast(offset_table), "_bucket")
+        .join(F.broadcast(offsets), "_bucket")
         .withColumn(id_col, (F.col("_offset") + F.col("_i")).cast("bigint"))
         .drop("_bucket", "_i", "_offset")
     )

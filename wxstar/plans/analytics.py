@@ -14,14 +14,14 @@ from wxstar.functions import calendar
 from wxstar.plans.star import Star
 
 
-def _facts_with_dates(star: Star) -> DataFrame:
-    return star.fact_weather.join(F.broadcast(star.dim_date), "date_id")
+def _facts_with_dates(fact_weather: DataFrame, dim_date: DataFrame) -> DataFrame:
+    return fact_weather.join(F.broadcast(dim_date), "date_id")
 
 
-def rainfall_by_month(star: Star) -> DataFrame:
+def rainfall_by_month(fact_weather: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Average daily rain_sum per (year, month); n_obs counts fact rows."""
     return (
-        _facts_with_dates(star)
+        _facts_with_dates(fact_weather, dim_date)
         .groupBy("year", "month", "month_name")
         .agg(
             F.count(F.lit(1)).alias("n_obs"),
@@ -31,10 +31,10 @@ def rainfall_by_month(star: Star) -> DataFrame:
     )
 
 
-def temperature_by_weekday(star: Star) -> DataFrame:
+def temperature_by_weekday(fact_weather: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Mean daily maximum and minimum per weekday, Monday first."""
     return (
-        _facts_with_dates(star)
+        _facts_with_dates(fact_weather, dim_date)
         .withColumn("weekday_number", calendar.iso_weekday(F.col("date")))
         .groupBy("weekday_number", "day_of_week")
         .agg(

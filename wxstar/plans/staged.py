@@ -49,9 +49,13 @@ def transform_task(spark: SparkSession, stage_dir: str, fmt: str = "parquet") ->
     """Enrich the raw stage and merge rows equal in everything but their landing position."""
     raw = staging.read_stage(spark, f"{stage_dir}/raw", schemas.PAYLOAD_DAYS, fmt)
     key = [c for c in raw.columns if c not in ("payload_seq", "position")]
-    first = raw.groupBy(*key).agg(F.min(F.struct("payload_seq", "position")).alias("_f"))
+    seen = star_plan.payload_seen(F.col("payload_seq"), F.col("position"))
+    first = raw.groupBy(*key).agg(F.min(seen).alias("_f"))
     merged = first.withColumns(
-        {"payload_seq": F.col("_f.payload_seq"), "position": F.col("_f.position")}
+        {
+            "payload_seq": F.shiftright("_f", star_plan.POSITION_BITS),
+            "position": F.col("_f").bitwiseAND(F.lit((1 << star_plan.POSITION_BITS) - 1)).cast("int"),
+        }
     ).select(*raw.columns)
     enriched = clean_ops.enrich(merged).select(*[f.name for f in ENRICHED.fields])
     path = f"{stage_dir}/enriched"

@@ -1,8 +1,9 @@
 """The four-table weather star: date, location and condition dimensions plus facts.
 
-Input is a DataFrame of day readings with a ``_seen`` struct column that
+Input is a DataFrame of day readings with a ``_seen`` bigint column that
 orders rows by first appearance (``arrival_seq`` for flat landed rows,
-``(payload_seq, position)`` for responses). Every surrogate key is gapless
+``payload_seq`` then ``position`` for responses, packed into one number so
+that every "first seen" is a plain ``min`` that Spark hash-aggregates). Every surrogate key is gapless
 1..n in first-seen order, so a rerun over the same input reproduces the same
 keys. Dimensions come from one partial aggregation each; the fact table joins
 the date and condition dimensions by broadcast (both are bounded by their
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxstar import schemas
@@ -49,14 +50,33 @@ class Star:
         }
 
 
+# Positions within a response stay below 2**16 (a window is at most a few hundred
+# days) and landing numbers below 2**47, so payload_seq * 2**16 + position orders
+# rows by (payload_seq, position) inside a bigint.
+POSITION_BITS = 16
+MAX_PAYLOAD_SEQ = 1 << 47
+
+
 def clean_readings(clean: DataFrame) -> DataFrame:
     """Star input from clean flat rows: first seen = smallest arrival_seq."""
-    return clean.withColumn("_seen", F.struct("arrival_seq"))
+    return clean.withColumn("_seen", F.col("arrival_seq"))
+
+
+def payload_seen(payload_seq: Column, position: Column) -> Column:
+    """(payload_seq, position) packed into one ordered bigint; fails loudly outside its range."""
+    fits = (
+        payload_seq.between(0, MAX_PAYLOAD_SEQ - 1)
+        & position.between(0, (1 << POSITION_BITS) - 1)
+    )
+    packed = payload_seq * F.lit(1 << POSITION_BITS) + position.cast("bigint")
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("payload_seq or position outside the first-seen encoding"))
+    )
 
 
 def payload_readings(days: DataFrame) -> DataFrame:
     """Star input from exploded responses: first seen = payload_seq, then position."""
-    return days.withColumn("_seen", F.struct("payload_seq", "position"))
+    return days.withColumn("_seen", payload_seen(F.col("payload_seq"), F.col("position")))
 
 
 def build_dim_date(readings: DataFrame) -> DataFrame:
@@ -75,24 +95,9 @@ def build_dim_date(readings: DataFrame) -> DataFrame:
     )
 
 
-def _seen_fields(readings: DataFrame) -> list[str]:
-    return list(readings.schema["_seen"].dataType.names)
-
-
-def _first_order(readings: DataFrame) -> list:
-    """The ordering of ``_first`` (a ``_seen`` struct) as separate columns."""
-    return [F.col("_first").getField(name) for name in _seen_fields(readings)]
-
-
-def seen_bounds(readings: DataFrame) -> list[float]:
-    """Bucket bounds on the leading first-seen column, shared by every numbered table."""
-    lead = F.col("_seen").getField(_seen_fields(readings)[0])
-    return keys.quantile_bounds(readings, lead, keys.bucket_count(readings, None))
-
-
-def build_dim_location(readings: DataFrame, bounds: list[float] | None = None) -> DataFrame:
+def build_dim_location(readings: DataFrame) -> DataFrame:
     firsts = readings.groupBy(*schemas.LOCATION_LABEL).agg(F.min("_seen").alias("_first"))
-    return keys.number_rows(firsts, _first_order(readings), "location_id", bounds).select(
+    return keys.number_rows(firsts, ["_first"], "location_id").select(
         "location_id", *schemas.LOCATION_LABEL
     )
 
@@ -125,7 +130,6 @@ def build_fact(
     dim_date: DataFrame,
     dim_location: DataFrame,
     dim_condition: DataFrame,
-    bounds: list[float] | None = None,
 ) -> DataFrame:
     facts = readings.groupBy(*READING_KEY).agg(F.min("_seen").alias("_first"))
     facts = facts.join(F.broadcast(dim_date.select("date", "date_id")), "date", "left")
@@ -133,7 +137,7 @@ def build_fact(
         facts, dim_condition.select("weather_code", "condition_id"), ["weather_code"], True
     )
     facts = _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL, False)
-    numbered = keys.number_rows(facts, _first_order(readings), "fact_id", bounds)
+    numbered = keys.number_rows(facts, ["_first"], "fact_id")
     return numbered.select(
         "fact_id",
         "date_id",
@@ -146,10 +150,22 @@ def build_fact(
     )
 
 
+def fact_measures(readings: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The fact table's date key and measures, one row per distinct reading.
+
+    This is the fact table without the location and condition keys and
+    ``fact_id``: exactly what reports over dates and measures read, planned
+    without the joins and numbering they would never look at.
+    """
+    facts = readings.select(*READING_KEY).distinct()
+    return facts.join(F.broadcast(dim_date.select("date", "date_id")), "date").select(
+        "date_id", *schemas.FACT_MEASURES
+    )
+
+
 def build_star(readings: DataFrame) -> Star:
-    bounds = seen_bounds(readings)
     dim_date = build_dim_date(readings)
-    dim_location = build_dim_location(readings, bounds)
+    dim_location = build_dim_location(readings)
     dim_condition = build_dim_condition(readings)
-    fact = build_fact(readings, dim_date, dim_location, dim_condition, bounds)
+    fact = build_fact(readings, dim_date, dim_location, dim_condition)
     return Star(dim_date, dim_location, dim_condition, fact)

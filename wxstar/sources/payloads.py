@@ -37,11 +37,17 @@ def _daily_path(name: str) -> str:
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Adds ``_doc`` (the parsed body), ``_top`` and ``_daily`` (objects as maps)."""
-    doc = _doc(F.col("body"))
-    return payloads.withColumns(
+    """Adds ``_doc`` (the parsed body), ``_top`` and ``_daily`` (objects as maps).
+
+    The body is parsed by a one-row ``explode``: a generated column is never
+    inlined back into the expressions that read it, so each body is parsed
+    exactly once, although the gate reads the parsed value in many branches of
+    one ``CASE`` (where common-subexpression elimination does not reach).
+    """
+    parsed = payloads.select("*", F.explode(F.array(_doc(F.col("body")))).alias("_doc"))
+    doc = F.col("_doc")
+    return parsed.withColumns(
         {
-            "_doc": doc,
             "_top": F.try_variant_get(doc, "$", "map<string,variant>"),
             "_daily": F.try_variant_get(doc, "$.daily", "map<string,variant>"),
         }
