@@ -52,9 +52,13 @@ def parse_daily_times(raw: DataFrame) -> DataFrame:
 
 def daily_quarantine(raw: DataFrame) -> DataFrame:
     """Landed rows that cannot become a day reading, once per arrival_seq, with the reason."""
+    return quarantine_rows(with_parsed_times(raw))
+
+
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """The quarantine of rows that already carry their parsed times and time_status."""
     return (
-        with_parsed_times(raw)
-        .where(F.col("time_status") != times.OK)
+        parsed.where(F.col("time_status") != times.OK)
         .select(
             "arrival_seq",
             "fetch_seq",

@@ -13,9 +13,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wxstar.functions import times
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import quality
 from wxstar.plans import star as star_plan
@@ -56,30 +57,35 @@ def warn_temperatures(clean: DataFrame) -> int:
 
 
 def star_from_daily(raw: DataFrame, target: str) -> RunReport:
-    """Flat landed daily rows to a published star under ``target``."""
+    """Flat landed daily rows to a published star under ``target``.
+
+    The clean rows are checkpointed once and feed every later step. The
+    quarantine write observes the landed and quarantined row counts as it
+    runs, so the row accounting costs no extra pass over the landed rows.
+    """
     clean = clean_ops.daily_clean(raw).checkpoint(eager=True)
-    quarantine = clean_ops.daily_quarantine(raw)
-    counts = clean_ops.row_accounting(raw, clean).first()
+    landed = Observation("landed")
+    parsed = clean_ops.with_parsed_times(raw).observe(
+        landed,
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(F.col("time_status") != times.OK).alias("rows_quarantined"),
+    )
+    clean_ops.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{target}/quarantine")
+    rows_out = clean.count()
+    seen = landed.get
+    rows_in, quarantined = int(seen["rows_in"]), int(seen["rows_quarantined"])
+    duplicates = rows_in - quarantined - rows_out
     log.info(
         "rows in %d, quarantined %d, duplicates removed %d, rows out %d",
-        counts["rows_in"],
-        counts["rows_quarantined"],
-        counts["duplicates_removed"],
-        counts["rows_out"],
+        rows_in,
+        quarantined,
+        duplicates,
+        rows_out,
     )
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     hot = warn_temperatures(clean)
-    star = star_plan.build_star(star_plan.clean_readings(clean))
-    snapshot_id = snapshot.write_star(star, target)
+    snapshot_id = snapshot.publish_star(star_plan.clean_readings(clean), target)
     log.info("published star snapshot %s", snapshot_id)
-    return RunReport(
-        snapshot_id,
-        counts["rows_in"],
-        counts["rows_quarantined"],
-        counts["duplicates_removed"],
-        counts["rows_out"],
-        hot,
-    )
+    return RunReport(snapshot_id, rows_in, quarantined, duplicates, rows_out, hot)
 
 
 def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
@@ -87,23 +93,33 @@ def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
 
     Rejected responses are quarantined whole, with their reason, and never
     contribute a row. With no accepted response nothing is published and the
-    previous snapshot stays visible.
+    previous snapshot stays visible. The payload counts are observed while the
+    quarantine is written; the day rows are checkpointed once for the checks
+    and the star.
     """
     from wxstar.sources import payloads as gate
 
-    classified = gate.classify(payloads).checkpoint(eager=True)
+    gated = Observation("gated")
+    classified = gate.classify(payloads).observe(
+        gated,
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
     rejected = classified.where(F.col("reject_reason").isNotNull()).select(
         *payloads.columns, "reject_reason"
     )
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
-    days = gate.explode_days(classified).checkpoint(eager=True)
-    readings = star_plan.payload_readings(days)
-    totals = classified.agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).first()
+    totals = gated.get
+    days = gate.explode_days(gate.classify(payloads)).checkpoint(eager=True)
     n_days = days.count()
-    n_facts = readings.select(*star_plan.READING_KEY).distinct().count()
+    if n_days == 0 and totals["payloads"] == totals["rejected"]:
+        log.warning("no accepted payload; the published star is left as it was")
+        return RunReport(None, 0, int(totals["rejected"]), 0, 0, 0)
+    hot = warn_temperatures(days)
+    snapshot_id = snapshot.publish_star(star_plan.payload_readings(days), target)
+    n_facts = snapshot.snapshot_counts(days.sparkSession, target, snapshot_id).where(
+        F.col("table_name") == "fact_weather"
+    ).first()["n_rows"]
     log.info(
         "payloads %d, rejected %d; rows in %d, duplicates removed %d, rows out %d",
         totals["payloads"],
@@ -112,10 +128,5 @@ def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
         n_days - n_facts,
         n_facts,
     )
-    if n_days == 0 and totals["payloads"] == totals["rejected"]:
-        log.warning("no accepted payload; the published star is left as it was")
-        return RunReport(None, 0, totals["rejected"], 0, 0, 0)
-    hot = warn_temperatures(days)
-    snapshot_id = snapshot.write_star(star_plan.build_star(readings), target)
     log.info("published star snapshot %s", snapshot_id)
-    return RunReport(snapshot_id, n_days, totals["rejected"], n_days - n_facts, n_facts, hot)
+    return RunReport(snapshot_id, n_days, int(totals["rejected"]), n_days - n_facts, n_facts, hot)

@@ -66,8 +66,7 @@ def transform_task(spark: SparkSession, stage_dir: str, fmt: str = "parquet") ->
 def load_task(spark: SparkSession, stage_dir: str, target: str, fmt: str = "parquet") -> str:
     """Build the star from the enriched stage and publish it; returns the snapshot id."""
     enriched = staging.read_stage(spark, f"{stage_dir}/enriched", ENRICHED, fmt)
-    star = star_plan.build_star(star_plan.payload_readings(enriched))
-    return snapshot.write_star(star, target)
+    return snapshot.publish_star(star_plan.payload_readings(enriched), target)
 
 
 def run(payloads: DataFrame, stage_dir: str, target: str, fmt: str = "parquet") -> str:

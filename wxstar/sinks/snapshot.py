@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxstar import schemas
+from wxstar.plans import star as star_plan
 from wxstar.plans.star import Star
 
 MANIFEST = T.StructType(
@@ -59,16 +60,7 @@ def snapshot_counts(spark: SparkSession, target: str, snapshot_id: str | None) -
     return manifests.where(F.col("snapshot_id") == snapshot_id).select("table_name", "n_rows")
 
 
-def write_star(star: Star, target: str) -> str:
-    """Writes the four tables as a new snapshot and publishes it; returns its id."""
-    spark = star.fact_weather.sparkSession
-    snapshot_id = _new_snapshot_id()
-    folder = f"{target}/snapshots/{snapshot_id}"
-    counts = []
-    for name, df in star.tables().items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        # The row count of a written Parquet table comes from its footers.
-        counts.append((name, spark.read.parquet(f"{folder}/{name}").count()))
+def _commit(spark: SparkSession, target: str, snapshot_id: str, counts: list) -> None:
     manifest = spark.createDataFrame(counts, "table_name string, n_rows bigint").select(
         F.lit(snapshot_id).alias("snapshot_id"),
         F.current_timestamp().alias("committed_at"),
@@ -76,6 +68,51 @@ def write_star(star: Star, target: str) -> str:
         "n_rows",
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{target}/manifests/{snapshot_id}")
+
+
+def _write_table(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Writes one star table and returns it read back (its row count comes from the footers)."""
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return spark.read.schema(schemas.STAR_SCHEMAS[name]).parquet(f"{folder}/{name}")
+
+
+def publish_star(readings: DataFrame, target: str) -> str:
+    """Builds the star from ``readings``, writes it as a new snapshot and publishes it.
+
+    The three dimensions are written first; the fact table then takes its keys
+    from the written dimensions, so it is never computed against a second
+    evaluation of them and its keys always match the published dimensions.
+    """
+    spark = readings.sparkSession
+    snapshot_id = _new_snapshot_id()
+    folder = f"{target}/snapshots/{snapshot_id}"
+    written = {
+        "dim_date": _write_table(spark, star_plan.build_dim_date(readings), folder, "dim_date"),
+        "dim_location": _write_table(
+            spark, star_plan.build_dim_location(readings), folder, "dim_location"
+        ),
+        "dim_weather_condition": _write_table(
+            spark, star_plan.build_dim_condition(readings), folder, "dim_weather_condition"
+        ),
+    }
+    fact = star_plan.build_fact(
+        readings, written["dim_date"], written["dim_location"], written["dim_weather_condition"]
+    )
+    written["fact_weather"] = _write_table(spark, fact, folder, "fact_weather")
+    counts = [(name, written[name].count()) for name in schemas.STAR_TABLES]
+    _commit(spark, target, snapshot_id, counts)
+    return snapshot_id
+
+
+def write_star(star: Star, target: str) -> str:
+    """Writes four already-built tables as a new snapshot and publishes it; returns its id."""
+    spark = star.fact_weather.sparkSession
+    snapshot_id = _new_snapshot_id()
+    folder = f"{target}/snapshots/{snapshot_id}"
+    counts = [
+        (name, _write_table(spark, df, folder, name).count()) for name, df in star.tables().items()
+    ]
+    _commit(spark, target, snapshot_id, counts)
     return snapshot_id
 
 

@@ -5,9 +5,10 @@ Filters and projections applied to these DataFrames reach the Parquet scan
 
 A landing of many files already yields many scan partitions. A small landing
 (one file with one row group) yields a single partition, which would run all
-JSON decoding and cleaning on one core; such a scan is spread round-robin over
-the cluster's default parallelism first. Filters and column pruning still pass
-below the spread.
+JSON decoding and cleaning on one core; such a scan is spread over the
+cluster's default parallelism first, by a hash of the table's own sequence
+column (deterministic on retry without the sort a round-robin spread needs).
+Filters and column pruning still pass below the spread.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wxstar import schemas
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins ``df`` over the default parallelism when its scan yields fewer partitions."""
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spreads ``df`` by ``key`` over the default parallelism when its scan yields fewer partitions."""
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, key)
     return df
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spread(spark.read.schema(schema).parquet(path))
+    return spread(spark.read.schema(schema).parquet(path), schema.fields[0].name)
 
 
 def read_daily_raw(spark: SparkSession, path: str) -> DataFrame:
