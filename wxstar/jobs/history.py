@@ -13,6 +13,7 @@ from wxstar.operators import forecast, monitoring, runs
 from wxstar.operators import history as hist
 from wxstar.plans import climate, clustering, models
 from wxstar.sinks import history as history_sink
+from wxstar.sinks import partitioned
 from wxstar.sources.tables import read_daily_raw, read_locations, table_path
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -34,7 +35,7 @@ def history_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the clean rows into the persistent history and returns its current rows."""
     path = session.work_path(spark, "history", folder)
     history_sink.upsert(_clean(spark, folder), path)
-    return history_sink.read_current(spark, path).select(*hist.HISTORY_COLUMNS)
+    return history_sink.current_rows(spark, path)
 
 
 def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,16 +45,10 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the history partitioned by year and month, replacing only touched partitions."""
     out = session.work_path(spark, "history_export", folder)
-    rows = _history(spark, folder).withColumns({"year": F.year("date"), "month": F.month("date")})
-    (
-        rows.repartition("year", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(out)
-    )
-    touched = rows.select("year", "month").distinct()
-    written = spark.read.parquet(out).join(touched, ["year", "month"], "left_semi")
+    rows = partitioned.with_month(_history(spark, folder), "date").checkpoint(eager=True)
+    months = partitioned.touched_months(rows)
+    partitioned.replace_months(rows, out, months, ["location_id", "date"], cut_lineage=False)
+    written = partitioned.read(spark, out).where(partitioned.in_months(months))
     return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -1,10 +1,12 @@
-"""A persistent newest-wins history with versioned, all-or-nothing upserts.
+"""The persistent newest-wins history: one row per place and day.
 
-An upsert merges new clean rows into the current version with the same
-commutative newest-wins choice the batch computation uses and publishes the
-merged table as a new version (see :mod:`wxstar.sinks.versioned`). When the
-merge would change nothing (a rerun over the same input, or a replayed
-micro-batch) no version is written at all, so reruns leave the table as it was.
+The table is partitioned by year and month of the day. An upsert merges new
+clean rows into the months they touch with the same commutative newest-wins
+choice the batch computation uses, and replaces only those months. When the
+merge would change nothing (a rerun over the same input, a replayed
+micro-batch, or a late fetch older than what is stored) nothing is written.
+Because the choice is order-free and idempotent, a batch interrupted while its
+months were being replaced is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -12,28 +14,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxstar.operators import history as hist
-from wxstar.sinks import versioned
+from wxstar.sinks import partitioned
 
 STORED_COLUMNS = [*hist.HISTORY_COLUMNS, "arrival_seq"]
+_IDENTITY = ["location_id", "date", "arrival_seq"]
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The published history rows (with ``arrival_seq``), or None before the first upsert."""
-    return versioned.read_current(spark, path)
+    """The stored history rows (with ``arrival_seq``, year and month), or None before the first upsert."""
+    return partitioned.read(spark, path)
 
 
-def upsert(updates: DataFrame, path: str) -> str | None:
-    """Merges clean rows into the history at ``path``; returns the new version or None."""
+def upsert(updates: DataFrame, path: str) -> bool:
+    """Merges clean rows into the history at ``path``; returns whether anything changed."""
     spark = updates.sparkSession
-    incoming = hist.newest_wins_with_arrival(updates)
+    incoming = partitioned.with_month(hist.newest_wins_with_arrival(updates), "date")
+    incoming = incoming.checkpoint(eager=True)
+    months = partitioned.touched_months(incoming)
+    if not months:
+        return False
     current = read_current(spark, path)
     if current is None:
-        return versioned.publish(incoming, path)
-    merged = hist.newest_wins_with_arrival(current.unionByName(incoming.select(*current.columns)))
-    # The table changes only if some winner was not a current row.
-    winners = merged.select("arrival_seq").join(
-        current.select("arrival_seq"), "arrival_seq", "left_anti"
+        partitioned.replace_months(
+            incoming, path, months, ["location_id", "date"], cut_lineage=False
+        )
+        return True
+    stored = current.where(partitioned.in_months(months)).select(*STORED_COLUMNS)
+    merged = partitioned.with_month(
+        hist.newest_wins_with_arrival(stored.unionByName(incoming.select(*STORED_COLUMNS))),
+        "date",
     )
-    if winners.limit(1).count() == 0:
-        return None
-    return versioned.publish(merged, path)
+    # The months change only if some winner is not a stored row.
+    new_winner = merged.select(*_IDENTITY).join(stored.select(*_IDENTITY), _IDENTITY, "left_anti")
+    if new_winner.limit(1).count() == 0:
+        return False
+    partitioned.replace_months(merged, path, months, ["location_id", "date"])
+    return True
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The history columns of the stored rows."""
+    return read_current(spark, path).select(*hist.HISTORY_COLUMNS)
+
+
+def months_of(df: DataFrame) -> list[tuple[int, int]]:
+    return partitioned.touched_months(partitioned.with_month(df, "date"))
+
+
+def rows_in_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame:
+    """Stored rows of the given months only (their folders alone are listed and read)."""
+    return read_current(spark, path).where(partitioned.in_months(months)).drop("year", "month")
+
