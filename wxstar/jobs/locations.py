@@ -11,7 +11,10 @@ from wxstar.operators import spatial
 from wxstar.sources import fetch
 from wxstar.sources.tables import read_locations, table_path
 
-# Reserved, never-resolving host: fetching against it lands one transport error per place.
+# The forecast service is configuration: ``spark.wxstar.forecastUrl``. Without it the
+# job calls a reserved, never-resolving host and lands one transport error per place,
+# which keeps the job runnable (and its output classifiable) where no service exists.
+FORECAST_URL_KEY = "spark.wxstar.forecastUrl"
 OFFLINE_SERVICE_URL = "https://forecast.example.invalid/v1/forecast"
 
 
@@ -29,7 +32,8 @@ def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches every place and lands the responses; returns the landed payloads rows."""
-    landed = fetch.fetch(_locations(spark, folder), OFFLINE_SERVICE_URL, partitions=8)
+    url = spark.conf.get(FORECAST_URL_KEY, OFFLINE_SERVICE_URL)
+    landed = fetch.fetch(_locations(spark, folder), url)
     path = session.work_path(spark, "fetched_payloads", folder)
     landed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

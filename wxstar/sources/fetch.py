@@ -135,8 +135,12 @@ def fetch(
     requests = build_requests(locations).join(
         locations.select("location_id", "location_name", "timezone"), "location_id"
     )
-    if partitions:
-        requests = requests.repartition(partitions)
+    # Requests are few and each waits on the network: spread them so that the
+    # partition count, not the input layout, sets the concurrency.
+    spark = locations.sparkSession
+    requests = requests.repartition(
+        partitions or spark.sparkContext.defaultParallelism, "location_id"
+    )
     schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}"
         for f in schemas.PAYLOADS.fields
