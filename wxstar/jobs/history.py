@@ -12,6 +12,7 @@ from wxstar.operators import clean as clean_ops
 from wxstar.operators import forecast, monitoring, runs
 from wxstar.operators import history as hist
 from wxstar.plans import climate, clustering, models
+from wxstar.session import materialize
 from wxstar.sinks import history as history_sink
 from wxstar.sinks import partitioned
 from wxstar.sources.tables import read_daily_raw, read_locations, table_path
@@ -45,7 +46,7 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the history partitioned by year and month, replacing only touched partitions."""
     out = session.work_path(spark, "history_export", folder)
-    rows = partitioned.with_month(_history(spark, folder), "date").checkpoint(eager=True)
+    rows = materialize(partitioned.with_month(_history(spark, folder), "date"), "history")
     months = partitioned.touched_months(rows)
     partitioned.replace_months(rows, out, months, ["location_id", "date"], cut_lineage=False)
     written = partitioned.read(spark, out).where(partitioned.in_months(months))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxstar.functions import geo
+from wxstar.session import materialize
 
 NEAREST_RADII_KM = [5.0, 25.0, 100.0, 400.0, 1600.0, 6400.0, 20100.0]
 LINK_KM = 50.0
@@ -114,7 +115,7 @@ def nearest_places(points: DataFrame) -> DataFrame:
     """location_id, nearest_location_id, distance_km for places with at least one other."""
     reps, members = collapse_duplicates(points)
     targets = reps.withColumns(_unit_vector(F.col("latitude"), F.col("longitude")))
-    targets = targets.checkpoint(eager=True)
+    targets = materialize(targets, "targets")
     pending = targets
     settled = []
     for radius in NEAREST_RADII_KM:
@@ -126,10 +127,10 @@ def nearest_places(points: DataFrame) -> DataFrame:
             F.col("_b.other_id").alias("nearest_location_id"),
             F.col("_b.distance_km").alias("distance_km"),
         )
-        done = best.where(F.col("distance_km") <= radius).checkpoint(eager=True)
+        done = materialize(best.where(F.col("distance_km") <= radius), "settled")
         settled.append(done)
-        pending = pending.join(done.select("location_id"), "location_id", "left_anti").checkpoint(
-            eager=True
+        pending = materialize(
+            pending.join(done.select("location_id"), "location_id", "left_anti"), "pending"
         )
     rep_nearest = settled[0]
     for s in settled[1:]:
@@ -167,13 +168,13 @@ def proximity_components(points: DataFrame, link_km: float = LINK_KM) -> DataFra
     links = _candidates(located, located, _chord(link_km)).where(
         F.col("distance_km") <= link_km
     ).select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
-    links = links.checkpoint(eager=True)
+    links = materialize(links, "links")
     labels = reps.select("location_id", F.col("location_id").alias("label"))
     while True:
         offered = links.join(labels.withColumnRenamed("location_id", "dst"), "dst").groupBy(
             "src"
         ).agg(F.min("label").alias("_offer"))
-        updated = (
+        updated = materialize(
             labels.join(offered.withColumnRenamed("src", "location_id"), "location_id", "left")
             .select(
                 "location_id",
@@ -181,8 +182,8 @@ def proximity_components(points: DataFrame, link_km: float = LINK_KM) -> DataFra
                     "label"
                 ),
                 (F.col("_offer") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
+            ),
+            "labels",
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

@@ -20,6 +20,7 @@ from wxstar.functions import times
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import quality
 from wxstar.plans import star as star_plan
+from wxstar.session import materialize
 from wxstar.sinks import snapshot
 
 log = logging.getLogger("wxstar.batch")
@@ -63,7 +64,7 @@ def star_from_daily(raw: DataFrame, target: str) -> RunReport:
     quarantine write observes the landed and quarantined row counts as it
     runs, so the row accounting costs no extra pass over the landed rows.
     """
-    clean = clean_ops.daily_clean(raw).checkpoint(eager=True)
+    clean = materialize(clean_ops.daily_clean(raw), "clean")
     landed = Observation("landed")
     parsed = clean_ops.with_parsed_times(raw).observe(
         landed,
@@ -110,7 +111,7 @@ def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
     )
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
     totals = gated.get
-    days = gate.explode_days(gate.classify(payloads)).checkpoint(eager=True)
+    days = materialize(gate.explode_days(gate.classify(payloads)), "days")
     n_days = days.count()
     if n_days == 0 and totals["payloads"] == totals["rejected"]:
         log.warning("no accepted payload; the published star is left as it was")

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxstar.session import materialize
+
+
 CLUSTERS = 6
 MAX_ROUNDS = 100
 FEATURES = ["mean_tmax", "mean_tmin", "mean_precip"]
@@ -30,8 +33,8 @@ def place_features(history: DataFrame) -> DataFrame:
             F.avg(precip).alias("mean_precip"),
         )
         .where(" AND ".join(f"{c} IS NOT NULL" for c in FEATURES))
-        .checkpoint(eager=True)
     )
+    raw = materialize(raw, "place_features")
     stats = raw.agg(
         *[F.avg(c).alias(f"{c}__mean") for c in FEATURES],
         *[F.stddev_pop(c).alias(f"{c}__sd") for c in FEATURES],

@@ -19,6 +19,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxstar.session import materialize
+
 # Share of the calendar (latest days) held out for scoring.
 HOLD_OUT_SHARE = 0.2
 
@@ -66,7 +68,7 @@ def split_by_date(examples: DataFrame, share: float = HOLD_OUT_SHARE) -> tuple[D
 
 def rain_classifier(history: DataFrame) -> DataFrame:
     """Scores held-out days: location_id, date, rain_observed, rain_probability, rain_predicted."""
-    train, held_out = split_by_date(rain_examples(history).checkpoint(eager=True))
+    train, held_out = split_by_date(materialize(rain_examples(history), "rain_examples"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=RAIN_FEATURES, outputCol="_raw"),
@@ -117,7 +119,7 @@ def fit_normals(examples: DataFrame):
 
 def normal_residuals(history: DataFrame, places: DataFrame) -> DataFrame:
     """Per place: days, mean residual and residual RMS of the fitted normal."""
-    examples = normal_examples(history, places).checkpoint(eager=True)
+    examples = materialize(normal_examples(history, places), "normal_examples")
     model, assembled = fit_normals(examples)
     residual = F.col("temperature_2m_max") - F.col("prediction")
     return (

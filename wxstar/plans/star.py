@@ -125,19 +125,24 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], broadcas
     return joined.drop(*[f"_k_{c}" for c in cols])
 
 
-def build_fact(
+def fact_rows(
     readings: DataFrame,
     dim_date: DataFrame,
     dim_location: DataFrame,
     dim_condition: DataFrame,
 ) -> DataFrame:
+    """One row per distinct reading with its three dimension keys and ``_first``, not yet numbered."""
     facts = readings.groupBy(*READING_KEY).agg(F.min("_seen").alias("_first"))
     facts = facts.join(F.broadcast(dim_date.select("date", "date_id")), "date", "left")
     facts = _null_safe_join(
         facts, dim_condition.select("weather_code", "condition_id"), ["weather_code"], True
     )
-    facts = _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL, False)
-    numbered = keys.number_rows(facts, ["_first"], "fact_id")
+    return _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL, False)
+
+
+def number_facts(rows: DataFrame) -> DataFrame:
+    """The fact table: ``fact_id`` in first-seen order, then keys and measures."""
+    numbered = keys.number_rows(rows, ["_first"], "fact_id")
     return numbered.select(
         "fact_id",
         "date_id",
@@ -150,6 +155,15 @@ def build_fact(
     )
 
 
+def build_fact(
+    readings: DataFrame,
+    dim_date: DataFrame,
+    dim_location: DataFrame,
+    dim_condition: DataFrame,
+) -> DataFrame:
+    return number_facts(fact_rows(readings, dim_date, dim_location, dim_condition))
+
+
 def fact_measures(readings: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The fact table's date key and measures, one row per distinct reading.
 

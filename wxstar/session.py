@@ -8,8 +8,9 @@ invented here, so nothing lands on a machine-local disk of a cluster node.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +47,17 @@ def work_path(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/wxstar/{job}/{digest}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once as Parquet below the shared checkpoint folder and reads it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (an eager RDD checkpoint of an unpersisted plan computes it twice:
+    once to count, once to write), stores it columnar and compressed, and
+    survives the loss of any executor. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/wxstar/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

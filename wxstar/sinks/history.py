@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxstar.operators import history as hist
+from wxstar.session import materialize
 from wxstar.sinks import partitioned
 
 STORED_COLUMNS = [*hist.HISTORY_COLUMNS, "arrival_seq"]
@@ -29,7 +30,7 @@ def upsert(updates: DataFrame, path: str) -> bool:
     """Merges clean rows into the history at ``path``; returns whether anything changed."""
     spark = updates.sparkSession
     incoming = partitioned.with_month(hist.newest_wins_with_arrival(updates), "date")
-    incoming = incoming.checkpoint(eager=True)
+    incoming = materialize(incoming, "incoming")
     months = partitioned.touched_months(incoming)
     if not months:
         return False

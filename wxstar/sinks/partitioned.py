@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxstar.session import materialize
+
 PARTITIONS = ["year", "month"]
 
 
@@ -61,7 +63,7 @@ def replace_months(
     read from ``path``).
     """
     spark = df.sparkSession
-    staged = df.checkpoint(eager=True) if cut_lineage else df
+    staged = materialize(df, "months") if cut_lineage else df
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = max(1, -(-parts // max(1, len(months))))
     spread = F.pmod(F.xxhash64(*spread_by), F.lit(slices))
