@@ -4,7 +4,7 @@ Each place becomes a unit vector on the sphere and falls into a cell of a 3-D
 grid whose edge equals the chord of a search radius. Every place within that
 radius of a point lies in the 27 cells around it, so an equi-join on cell keys
 finds all candidates and nothing else. Nearest-neighbour search runs in
-rounds of growing radius; a place is settled as soon as its best candidate
+rounds of growing radius, starting below the mean spacing of the places; a place is settled as soon as its best candidate
 lies within the round's radius, which proves no closer place exists outside
 the searched cells. Places at identical coordinates are collapsed first, so a
 pile of duplicates becomes one grid point instead of a quadratic cluster.
@@ -20,7 +20,23 @@ from pyspark.sql import functions as F
 from wxstar.functions import geo
 from wxstar.session import materialize
 
-NEAREST_RADII_KM = [5.0, 25.0, 100.0, 400.0, 1600.0, 6400.0, 20100.0]
+# Half the circumference rounded up: a search of this radius reaches every place.
+WHOLE_SPHERE_KM = 20100.0
+EARTH_AREA_KM2 = 510_072_000.0
+
+
+def search_radii(n_places: int) -> list[float]:
+    """Growing search radii: from a quarter of the mean spacing of n places, times four each round.
+
+    Starting below the mean spacing keeps the candidates per place few in dense
+    areas; places in sparse areas settle a round or two later.
+    """
+    spacing = math.sqrt(EARTH_AREA_KM2 / max(n_places, 1))
+    radius, radii = max(0.5, spacing / 4.0), []
+    while radius < WHOLE_SPHERE_KM:
+        radii.append(radius)
+        radius *= 4.0
+    return [*radii, WHOLE_SPHERE_KM]
 LINK_KM = 50.0
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -118,20 +134,23 @@ def nearest_places(points: DataFrame) -> DataFrame:
     targets = materialize(targets, "targets")
     pending = targets
     settled = []
-    for radius in NEAREST_RADII_KM:
+    for radius in search_radii(targets.count()):
         cands = _candidates(pending, targets, _chord(radius))
-        best = cands.groupBy("id").agg(
-            F.min(F.struct("distance_km", "other_id")).alias("_b")
-        ).select(
-            F.col("id").alias("location_id"),
-            F.col("_b.other_id").alias("nearest_location_id"),
-            F.col("_b.distance_km").alias("distance_km"),
+        best = materialize(
+            cands.groupBy("id")
+            .agg(F.min(F.struct("distance_km", "other_id")).alias("_b"))
+            .select(
+                F.col("id").alias("location_id"),
+                F.col("_b.other_id").alias("nearest_location_id"),
+                F.col("_b.distance_km").alias("distance_km"),
+            ),
+            "nearest",
         )
-        done = materialize(best.where(F.col("distance_km") <= radius), "settled")
+        done = best.where(F.col("distance_km") <= radius)
         settled.append(done)
-        pending = materialize(
-            pending.join(done.select("location_id"), "location_id", "left_anti"), "pending"
-        )
+        pending = pending.join(done.select("location_id"), "location_id", "left_anti")
+        if pending.limit(1).count() == 0:
+            break
     rep_nearest = settled[0]
     for s in settled[1:]:
         rep_nearest = rep_nearest.unionByName(s)
