@@ -216,3 +216,29 @@ def test_batch_without_accepted_payloads_keeps_previous_star(spark, scratch_dir)
     second = batch.star_from_payloads(rejected_only, target)
     assert second.snapshot_id is None
     assert snapshot.latest_snapshot(spark, target) == first.snapshot_id
+
+
+def test_fail_mode_publishes_nothing_when_input_is_rejected(spark, scratch_dir):
+    from wxstar.plans import batch
+
+    raw = read_daily_raw(spark, f"{landing(FOLDER)}/daily_raw.parquet")
+    target = f"{scratch_dir}/star"
+    with pytest.raises(batch.RejectedInput):
+        batch.star_from_daily(raw, target, on_error="fail")
+    assert snapshot.latest_snapshot(spark, target) is None
+    good = (
+        clean_ops.with_parsed_times(raw).where(F.col("time_status") == "ok").select(*raw.columns)
+    )
+    report = batch.star_from_daily(good, target, on_error="fail")
+    assert report.rows_quarantined == 0 and report.snapshot_id is not None
+
+
+def test_missing_flat_columns_checks_names_only(spark):
+    from wxstar.operators import quality
+
+    raw = read_daily_raw(spark, f"{landing(FOLDER)}/daily_raw.parquet")
+    assert quality.missing_columns(raw) == []
+    assert quality.missing_columns(raw.drop("time", "wind_speed_10m_max")) == [
+        "time",
+        "wind_speed_10m_max",
+    ]

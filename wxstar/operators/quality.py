@@ -94,3 +94,15 @@ def daylight_consistency(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("_abs") > 3600).alias("n_flagged"),
         F.max("_abs").alias("max_abs_diff"),
     )
+
+
+def missing_columns(df: DataFrame, required: list[str] | None = None) -> list[str]:
+    """Required column names absent from a flat table, in the order required.
+
+    Only names count, not values; the check reads the schema and runs no job.
+    By default the five columns every day row needs; the whole fact needs all
+    of :data:`wxstar.schemas.DAILY_VARIABLES` and ``time``.
+    """
+    required = required or schemas.REQUIRED_CORE
+    present = set(df.columns)
+    return [name for name in required if name not in present]

@@ -57,13 +57,26 @@ def warn_temperatures(clean: DataFrame) -> int:
     return int(summary["n"])
 
 
-def star_from_daily(raw: DataFrame, target: str) -> RunReport:
+class RejectedInput(RuntimeError):
+    """Raised by a run with ``on_error="fail"`` when some input would be quarantined."""
+
+
+def _check_mode(on_error: str) -> None:
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+
+
+def star_from_daily(raw: DataFrame, target: str, on_error: str = "quarantine") -> RunReport:
     """Flat landed daily rows to a published star under ``target``.
 
+    With ``on_error="fail"`` a run that would quarantine any row raises
+    :class:`RejectedInput` before anything is published.
+
     The clean rows are checkpointed once and feed every later step. The
     quarantine write observes the landed and quarantined row counts as it
     runs, so the row accounting costs no extra pass over the landed rows.
     """
+    _check_mode(on_error)
     clean = materialize(clean_ops.daily_clean(raw), "clean")
     landed = Observation("landed")
     parsed = clean_ops.with_parsed_times(raw).observe(
@@ -83,15 +96,22 @@ def star_from_daily(raw: DataFrame, target: str) -> RunReport:
         duplicates,
         rows_out,
     )
+    if on_error == "fail" and quarantined:
+        raise RejectedInput(f"{quarantined} landed row(s) have no usable day; nothing published")
     hot = warn_temperatures(clean)
     snapshot_id = snapshot.publish_star(star_plan.clean_readings(clean), target)
     log.info("published star snapshot %s", snapshot_id)
     return RunReport(snapshot_id, rows_in, quarantined, duplicates, rows_out, hot)
 
 
-def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
+def star_from_payloads(
+    payloads: DataFrame, target: str, on_error: str = "quarantine"
+) -> RunReport:
     """Landed responses to a published star under ``target``.
 
+    With ``on_error="fail"`` a run with any rejected response raises
+    :class:`RejectedInput` before anything is published.
+
     Rejected responses are quarantined whole, with their reason, and never
     contribute a row. With no accepted response nothing is published and the
     previous snapshot stays visible. The payload counts are observed while the
@@ -100,6 +120,7 @@ def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
     """
     from wxstar.sources import payloads as gate
 
+    _check_mode(on_error)
     gated = Observation("gated")
     classified = gate.classify(payloads).observe(
         gated,
@@ -111,6 +132,8 @@ def star_from_payloads(payloads: DataFrame, target: str) -> RunReport:
     )
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
     totals = gated.get
+    if on_error == "fail" and totals["rejected"]:
+        raise RejectedInput(f"{totals['rejected']} response(s) rejected; nothing published")
     days = materialize(gate.explode_days(gate.classify(payloads)), "days")
     n_days = days.count()
     if n_days == 0 and totals["payloads"] == totals["rejected"]:
