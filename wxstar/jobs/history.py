@@ -188,3 +188,13 @@ def temperature_normal_regression(spark: SparkSession, folder: str) -> DataFrame
 
     places = fetchable(read_locations(spark, table_path(folder, "locations")))
     return models.normal_residuals(_history(spark, folder), places)
+
+
+def frost_days_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Frost and ice days per place and month, for agriculture and road-weather reports."""
+    return climate.frost_days_monthly(_history(spark, folder))
+
+
+def growing_degree_days_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    """Growing degree days (base 10 °C) per place and year, for crop-season reports."""
+    return climate.growing_degree_days_yearly(_history(spark, folder))

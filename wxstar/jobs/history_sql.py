@@ -339,3 +339,20 @@ WITH fetches AS (
 SELECT location_id, count(*) AS n_fetches, count(*) FILTER (WHERE delay > 3600) AS n_late,
   max(delay) AS max_delay_seconds
 FROM fetches GROUP BY location_id"""
+
+FROST_DAYS_MONTHLY = f"""
+WITH {HISTORY_CTES}
+SELECT location_id, {_YM}, count(*) AS n_days,
+  count(*) FILTER (WHERE temperature_2m_min < 0) AS frost_days,
+  count(*) FILTER (WHERE temperature_2m_max < 0) AS ice_days,
+  min(temperature_2m_min) AS min_temp
+FROM history WHERE temperature_2m_min IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+GROWING_DEGREE_DAYS_YEARLY = f"""
+WITH {HISTORY_CTES}
+SELECT location_id, CAST(year(date) AS INTEGER) AS year, count(*) AS n_days,
+  CAST(sum(CAST(greatest(0.0, (temperature_2m_max + temperature_2m_min) / 2 - 10.0)
+               AS DECIMAL(38, 6))) AS DOUBLE) AS gdd
+FROM history WHERE temperature_2m_max IS NOT NULL AND temperature_2m_min IS NOT NULL
+GROUP BY 1, 2"""

@@ -290,3 +290,39 @@ def temperature_anomaly(history: DataFrame) -> DataFrame:
     anomaly = F.col("temperature_2m_max") - F.col("normal")
     z = F.when((F.col("_k") >= 2) & (F.col("_sd") != 0), anomaly / F.col("_sd"))
     return joined.select("location_id", "date", "normal", anomaly.alias("anomaly"), z.alias("z"))
+
+
+FROST_C = 0.0
+GROWING_BASE_C = 10.0
+
+
+def frost_days_monthly(history: DataFrame) -> DataFrame:
+    """Per place and month: days with a minimum reading, frost days (min < 0 °C),
+    ice days (max < 0 °C) and the lowest minimum."""
+    valued = history.where(F.col("temperature_2m_min").isNotNull())
+    return (
+        _ym(valued)
+        .groupBy("location_id", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.count_if(F.col("temperature_2m_min") < FROST_C).alias("frost_days"),
+            F.count_if(F.col("temperature_2m_max") < FROST_C).alias("ice_days"),
+            F.min("temperature_2m_min").alias("min_temp"),
+        )
+    )
+
+
+def growing_degree_days_yearly(history: DataFrame, base: float = GROWING_BASE_C) -> DataFrame:
+    """Per place and year: growing degree days, the sum of max(0, daily mean - base)."""
+    both = history.where(
+        F.col("temperature_2m_max").isNotNull() & F.col("temperature_2m_min").isNotNull()
+    )
+    tmean = (F.col("temperature_2m_max") + F.col("temperature_2m_min")) / 2
+    return (
+        both.withColumn("year", F.year("date"))
+        .groupBy("location_id", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            exact_sum(F.greatest(F.lit(0.0), tmean - F.lit(base))).alias("gdd"),
+        )
+    )

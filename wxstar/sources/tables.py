@@ -18,8 +18,12 @@ from wxstar import schemas
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-spreads ``df`` by ``key`` over the default parallelism when its scan yields fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a Connect session exposes neither; its scans are left as they are
+        return df
+    if partitions < target:
         return df.repartition(target, key)
     return df
 
