@@ -242,3 +242,21 @@ def test_missing_flat_columns_checks_names_only(spark):
         "time",
         "wind_speed_10m_max",
     ]
+
+
+def test_star_round_trips_through_catalog_tables(spark):
+    from wxstar.plans import analytics
+    from wxstar.plans import star as star_plan
+    from wxstar.sinks import catalog
+
+    readings = star_plan.clean_readings(
+        clean_ops.daily_clean(read_daily_raw(spark, f"{landing('sf0.001')}/daily_raw.parquet"))
+    )
+    built = star_plan.build_star(readings)
+    catalog.write_star_tables(built, "weather_star_test")
+    assert all(catalog.star_tables_exist(spark, "weather_star_test").values())
+    back = catalog.read_star_tables(spark, "weather_star_test")
+    for name, df in built.tables().items():
+        got = back.tables()[name]
+        assert_same_rows(got.collect(), df.collect(), got.columns)
+    assert analytics.fact_count_sql(spark, back).first()["n"] == built.fact_weather.count()
