@@ -39,10 +39,12 @@ def place_features(history: DataFrame) -> DataFrame:
         *[F.avg(c).alias(f"{c}__mean") for c in FEATURES],
         *[F.stddev_pop(c).alias(f"{c}__sd") for c in FEATURES],
     ).first()
+    # A feature equal at every place carries no information: scale it by 1, not 0.
+    spreads = {c: stats[f"{c}__sd"] or 1.0 for c in FEATURES}
     return raw.select(
         "location_id",
         *[
-            ((F.col(c) - F.lit(stats[f"{c}__mean"])) / F.lit(stats[f"{c}__sd"])).alias(c)
+            ((F.col(c) - F.lit(stats[f"{c}__mean"])) / F.lit(spreads[c])).alias(c)
             for c in FEATURES
         ],
     )
