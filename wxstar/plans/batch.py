@@ -109,32 +109,38 @@ def star_from_payloads(
 ) -> RunReport:
     """Landed responses to a published star under ``target``.
 
-    With ``on_error="fail"`` a run with any rejected response raises
-    :class:`RejectedInput` before anything is published.
-
     Rejected responses are quarantined whole, with their reason, and never
     contribute a row. With no accepted response nothing is published and the
-    previous snapshot stays visible. The payload counts are observed while the
-    quarantine is written; the day rows are checkpointed once for the checks
-    and the star.
+    previous snapshot stays visible. Each body is parsed once: the classified
+    rows are written with their parsed body, counted while they are written,
+    and both the quarantine and the day rows are read from them.
+
+    With ``on_error="fail"`` a run with any rejected response raises
+    :class:`RejectedInput` before anything is published.
     """
     from wxstar.sources import payloads as gate
 
     _check_mode(on_error)
     gated = Observation("gated")
-    classified = gate.classify(payloads).observe(
-        gated,
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    # Parsed once: the classified rows (with the parsed body) feed both outputs.
+    classified = materialize(
+        gate.classify(payloads)
+        .drop("_top", "_daily")
+        .observe(
+            gated,
+            F.count(F.lit(1)).alias("payloads"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+        ),
+        "classified",
     )
+    totals = gated.get
+    if on_error == "fail" and totals["rejected"]:
+        raise RejectedInput(f"{totals['rejected']} response(s) rejected; nothing published")
     rejected = classified.where(F.col("reject_reason").isNotNull()).select(
         *payloads.columns, "reject_reason"
     )
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
-    totals = gated.get
-    if on_error == "fail" and totals["rejected"]:
-        raise RejectedInput(f"{totals['rejected']} response(s) rejected; nothing published")
-    days = materialize(gate.explode_days(gate.classify(payloads)), "days")
+    days = materialize(gate.explode_days(classified), "days")
     n_days = days.count()
     if n_days == 0 and totals["payloads"] == totals["rejected"]:
         log.warning("no accepted payload; the published star is left as it was")
