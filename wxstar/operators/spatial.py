@@ -174,41 +174,106 @@ def nearest_places(points: DataFrame) -> DataFrame:
     ).where(F.col("nearest_location_id").isNotNull())
 
 
+# Offsets from a cell to the cells that may hold a linked place, each unordered pair once:
+# with a cell diagonal just under the link chord, linked places are at most two cells apart
+# on each axis, and keeping only offsets that are positive in lexicographic order visits
+# every pair of cells from one side.
+_REACH = [
+    (dx, dy, dz)
+    for dx in range(-2, 3)
+    for dy in range(-2, 3)
+    for dz in range(-2, 3)
+    if (dx, dy, dz) > (0, 0, 0)
+]
+
+
+def _cell_key(x: str, y: str, z: str) -> Column:
+    return F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"))
+
+
+def _cell_links(located: DataFrame, link_km: float, side: float) -> DataFrame:
+    """Pairs of distinct cells holding two places at most ``link_km`` apart (both directions)."""
+    cells = _cells(located, side)
+    offsets = F.array(
+        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _REACH]
+    )
+    probes = cells.select(
+        F.col("_cx").alias("sx"),
+        F.col("_cy").alias("sy"),
+        F.col("_cz").alias("sz"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+        F.explode(offsets).alias("_o"),
+    ).select(
+        "sx",
+        "sy",
+        "sz",
+        "lat",
+        "lon",
+        (F.col("sx") + F.col("_o.a")).alias("_cx"),
+        (F.col("sy") + F.col("_o.b")).alias("_cy"),
+        (F.col("sz") + F.col("_o.c")).alias("_cz"),
+    )
+    targets = cells.select(
+        "_cx", "_cy", "_cz", F.col("latitude").alias("olat"), F.col("longitude").alias("olon")
+    )
+    near = probes.join(targets, ["_cx", "_cy", "_cz"]).where(
+        geo.haversine_km(F.col("lat"), F.col("lon"), F.col("olat"), F.col("olon")) <= link_km
+    )
+    one_way = near.select(
+        _cell_key("sx", "sy", "sz").alias("src"), _cell_key("_cx", "_cy", "_cz").alias("dst")
+    ).distinct()
+    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 def proximity_components(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     """Connected components of places linked by chains of distances <= ``link_km``.
 
-    Labels start as each point's own id and repeatedly take the smallest label
-    among linked points (min-label propagation); each round checkpoints the
-    labels into the shared checkpoint folder, and the loop stops when no label
-    changes, which takes at most the component diameter in rounds.
+    Places fall into cells of a 3-D grid whose diagonal is just under the link
+    chord, so all places of one cell are linked to each other without being
+    compared. Only places in different nearby cells are compared, and a link
+    joins their two cells. Components are then found on the graph of cells by
+    min-label propagation (labels start as the smallest place id of each cell
+    and take the smallest label among linked cells each round; each round is
+    written below the shared checkpoint folder and the loop ends when no
+    label changes). Places at identical coordinates are collapsed first.
     """
     reps, members = collapse_duplicates(points)
     located = reps.withColumns(_unit_vector(F.col("latitude"), F.col("longitude")))
-    links = _candidates(located, located, _chord(link_km)).where(
-        F.col("distance_km") <= link_km
-    ).select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
-    links = materialize(links, "links")
-    labels = reps.select("location_id", F.col("location_id").alias("label"))
+    angle = link_km / geo.EARTH_RADIUS_KM
+    side = 2.0 * math.sin(angle / 2.0) / math.sqrt(3.0) * (1.0 - 1e-6)
+    placed_reps = materialize(
+        _cells(located, side).select(
+            "location_id", _cell_key("_cx", "_cy", "_cz").alias("cell")
+        ),
+        "cells",
+    )
+    links = materialize(_cell_links(located, link_km, side), "cell_links")
+    labels = placed_reps.groupBy("cell").agg(F.min("location_id").alias("label"))
     while True:
-        offered = links.join(labels.withColumnRenamed("location_id", "dst"), "dst").groupBy(
-            "src"
-        ).agg(F.min("label").alias("_offer"))
+        offered = (
+            links.join(labels.withColumnRenamed("cell", "dst"), "dst")
+            .groupBy("src")
+            .agg(F.min("label").alias("_offer"))
+        )
         updated = materialize(
-            labels.join(offered.withColumnRenamed("src", "location_id"), "location_id", "left")
-            .select(
-                "location_id",
+            labels.join(offered.withColumnRenamed("src", "cell"), "cell", "left").select(
+                "cell",
                 F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias(
                     "label"
                 ),
                 (F.col("_offer") < F.col("label")).alias("_changed"),
             ),
-            "labels",
+            "cell_labels",
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if not changed:
             break
-    placed = members.join(labels.withColumnRenamed("location_id", "rep_id"), "rep_id")
+    rep_labels = placed_reps.join(labels, "cell").select(
+        F.col("location_id").alias("rep_id"), "label"
+    )
+    placed = members.join(rep_labels, "rep_id")
     sizes = placed.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return placed.join(sizes, "label").select(
         "location_id", F.col("label").alias("component_id"), "component_size"
