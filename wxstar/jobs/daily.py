@@ -22,47 +22,58 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_daily_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row's day, sunrise and sunset as zone-less times, and whether the day is usable."""
     return clean_ops.parse_daily_times(_raw(spark, folder))
 
 
 def daily_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows whose time is missing, malformed or not midnight, once each, with the reason."""
     return clean_ops.daily_quarantine(_raw(spark, folder))
 
 
 def daily_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable day rows, typed, NaN as NULL, with landing copies merged onto the earliest arrival."""
     return _clean(spark, folder)
 
 
 def enrich_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar names, ISO week, daylight hours and condition text of each clean row."""
     return clean_ops.enrich_daily(_clean(spark, folder))
 
 
 def daylight_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Daylight seconds of each clean row as hours with two decimals, halves to even."""
     return clean_ops.daylight_hours_report(_clean(spark, folder))
 
 
 def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows landed, set aside, merged as copies and kept, in one row."""
     raw = _raw(spark, folder)
     return clean_ops.row_accounting(raw, clean_ops.daily_clean(raw))
 
 
 def rows_to_payload_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows packed back into one record per fetch with date-ordered parallel arrays."""
     return clean_ops.rows_to_payload_arrays(_clean(spark, folder))
 
 
 def temperature_range_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, the extreme temperatures and whether they leave -50..60 C; removes nothing."""
     return quality.temperature_range_report(_clean(spark, folder))
 
 
 def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per measure column of the landed rows: missing, NaN and negative counts and the extremes."""
     return quality.data_quality_profile(_raw(spark, folder))
 
 
 def location_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place id, how many distinct location labels and names its fetches used."""
     return quality.location_label_variants(_clean(spark, folder))
 
 
 def daylight_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, readings whose sunset minus sunrise is more than an hour off the daylight."""
     return quality.daylight_consistency(_clean(spark, folder))
 
 
@@ -71,22 +82,27 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's date dimension: one row per observed day, keyed in first-seen order."""
     return star_plan.build_dim_date(_readings(spark, folder))
 
 
 def dim_location_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's location dimension: one row per exact location label, keyed in first-seen order."""
     return star_plan.build_dim_location(_readings(spark, folder))
 
 
 def dim_condition_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's condition dimension: one row per observed weather code with its text."""
     return star_plan.build_dim_condition(_readings(spark, folder))
 
 
 def fact_weather_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's fact table: one row per distinct reading, keyed to the three dimensions."""
     return star_plan.build_star(_readings(spark, folder)).fact_weather
 
 
 def star_target(spark: SparkSession, folder: str) -> str:
+    """The folder below the shared checkpoint folder where this landing's star is published."""
     return session.work_path(spark, "star_daily", folder)
 
 
@@ -112,16 +128,20 @@ def _report_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 
 def star_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the star's primary and foreign keys, over the published snapshot."""
     return analytics.audit_keys(_published_star(spark, folder))
 
 
 def star_fact_count_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The published star's fact rows counted with SQL over its registered table names."""
     return analytics.fact_count_sql(spark, _published_star(spark, folder))
 
 
 def rainfall_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily rain_sum per calendar month over the star's facts."""
     return analytics.rainfall_by_month(*_report_tables(spark, folder))
 
 
 def temperature_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily maximum and minimum per day of the week over the star's facts, Monday first."""
     return analytics.temperature_by_weekday(*_report_tables(spark, folder))

@@ -23,10 +23,12 @@ def _locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured places that cannot be fetched, with the first coordinate problem found."""
     return fetch.location_problems(_locations(spark, folder))
 
 
 def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One forecast request per fetchable place: its coordinates, window and variables."""
     return fetch.build_requests(_locations(spark, folder))
 
 
@@ -44,6 +46,7 @@ def _named(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_name_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured name with its canonical key (NFC, trimmed, one space, case-folded)."""
     named = _named(spark, folder)
     counts = named.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_same_key"))
     return named.join(counts, "name_key").select(
@@ -52,11 +55,13 @@ def location_name_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_place_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Name keys held by several places, with the widest distance between them."""
     locations = _locations(spark, folder)
     return spatial.name_groups(_named(spark, folder), fetch.fetchable(locations))
 
 
 def nearest_location(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fetchable place, its nearest other place and the distance."""
     points = fetch.fetchable(_locations(spark, folder)).select(
         "location_id", "latitude", "longitude"
     )
@@ -64,6 +69,7 @@ def nearest_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_proximity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Places grouped into clusters linked by chains of distances up to 50 km."""
     points = fetch.fetchable(_locations(spark, folder)).select(
         "location_id", "latitude", "longitude"
     )
