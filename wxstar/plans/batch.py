@@ -4,8 +4,8 @@ A run validates before it publishes: bad rows (or whole bad responses) are
 quarantined with their reason, the row accounting is logged, out-of-range
 temperatures raise a warning without removing anything, and only then are the
 four tables written and published together as one snapshot. The clean day
-rows are checkpointed once into the shared checkpoint folder; all four tables
-are built from that copy instead of recomputing the cleaning four times.
+rows are written once below the shared checkpoint folder; all four tables are
+built from that copy instead of recomputing the cleaning four times.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def star_from_daily(raw: DataFrame, target: str, on_error: str = "quarantine") -
     With ``on_error="fail"`` a run that would quarantine any row raises
     :class:`RejectedInput` before anything is published.
 
-    The clean rows are checkpointed once and feed every later step. The
+    The clean rows are written once (a lineage cut) and feed every later step. The
     quarantine write observes the landed and quarantined row counts as it
     runs, so the row accounting costs no extra pass over the landed rows.
     """

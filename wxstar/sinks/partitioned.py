@@ -4,9 +4,9 @@ A daily batch of weather rows touches a handful of months (the fetch window
 plus the odd late fetch), so an upsert reads and rewrites those months only,
 never the whole table. The months a batch touches are listed on the driver:
 the list is bounded by the calendar span of one batch, not by its size.
-Replacing uses Spark's dynamic partition overwrite; the new rows are
-checkpointed first, so the job that replaces a month never reads the files it
-is replacing.
+Replacing uses Spark's dynamic partition overwrite; the new rows are first
+written once below the shared checkpoint folder, so the job that replaces a
+month never reads the files it is replacing.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def replace_months(
     bounded size, and the file count stays near the partition count however
     many months are written. Rows are sorted by ``spread_by`` inside each file,
     which makes row-group statistics selective for readers filtering by place.
-    ``cut_lineage=False`` is for rows already checkpointed (or otherwise not
+    ``cut_lineage=False`` is for rows already materialized (or otherwise not
     read from ``path``).
     """
     spark = df.sparkSession
