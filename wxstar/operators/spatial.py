@@ -4,7 +4,8 @@ Each place becomes a unit vector on the sphere and falls into a cell of a 3-D
 grid whose edge equals the chord of a search radius. Every place within that
 radius of a point lies in the 27 cells around it, so an equi-join on cell keys
 finds all candidates and nothing else. Nearest-neighbour search runs in
-rounds of growing radius, starting below the mean spacing of the places; a place is settled as soon as its best candidate
+rounds of growing radius, each place starting below the spacing of the places
+around it; a place is settled as soon as its best candidate
 lies within the round's radius, which proves no closer place exists outside
 the searched cells. Places at identical coordinates are collapsed first, so a
 pile of duplicates becomes one grid point instead of a quadratic cluster.
@@ -22,21 +23,48 @@ from wxstar.session import materialize
 
 # Half the circumference rounded up: a search of this radius reaches every place.
 WHOLE_SPHERE_KM = 20100.0
+# Search radii are 0.5 km times a power of four; level 8 already reaches every place.
+BASE_RADIUS_KM = 0.5
+MAX_LEVEL = 8
+# Places are counted in cells of this size to judge how dense their surroundings are.
+COARSE_CELL_KM = 400.0
 EARTH_AREA_KM2 = 510_072_000.0
 
 
-def search_radii(n_places: int) -> list[float]:
-    """Growing search radii: from a quarter of the mean spacing of n places, times four each round.
+def _level_radius(level: Column) -> Column:
+    """Search radius of a level: 0.5 km times 4 to the level, at most the whole sphere."""
+    return F.least(F.lit(BASE_RADIUS_KM) * F.pow(F.lit(4.0), level), F.lit(WHOLE_SPHERE_KM))
 
-    Starting below the mean spacing keeps the candidates per place few in dense
-    areas; places in sparse areas settle a round or two later.
+
+def _level_chord(level: Column) -> Column:
+    """Chord of a level's radius on the unit sphere, padded like :func:`_chord`."""
+    angle = F.least(_level_radius(level) / F.lit(geo.EARTH_RADIUS_KM), F.lit(math.pi))
+    return F.lit(2.0) * F.sin(angle / F.lit(2.0)) * F.lit(1.0001) + F.lit(1e-12)
+
+
+def _start_levels(located: DataFrame) -> DataFrame:
+    """Adds ``_level``: a first search radius below the spacing of places around each place.
+
+    Places are counted in coarse cells; the spacing of a cell's places sets the
+    first radius, so a dense city starts with small cells (few candidates per
+    place) while a remote place starts wide (few rounds). A place alone in its
+    coarse cell starts from the larger of the cell size and the mean spacing of
+    all places.
     """
-    spacing = math.sqrt(EARTH_AREA_KM2 / max(n_places, 1))
-    radius, radii = max(0.5, spacing / 4.0), []
-    while radius < WHOLE_SPHERE_KM:
-        radii.append(radius)
-        radius *= 4.0
-    return [*radii, WHOLE_SPHERE_KM]
+    whole = math.sqrt(EARTH_AREA_KM2 / max(located.count(), 1))
+    coarse = _cells(located, _chord(COARSE_CELL_KM))
+    counts = coarse.groupBy("_cx", "_cy", "_cz").agg(F.count(F.lit(1)).alias("_n"))
+    spacing = F.when(
+        F.col("_n") > 1, F.lit(COARSE_CELL_KM) / F.sqrt(F.col("_n").cast("double"))
+    ).otherwise(F.lit(max(COARSE_CELL_KM, whole)))
+    level = F.floor(F.log(4.0, F.greatest(spacing / F.lit(4.0 * BASE_RADIUS_KM), F.lit(1.0))))
+    return (
+        coarse.join(counts, ["_cx", "_cy", "_cz"])
+        .withColumn("_level", F.least(level, F.lit(MAX_LEVEL)).cast("int"))
+        .drop("_cx", "_cy", "_cz", "_n")
+    )
+
+
 LINK_KM = 50.0
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -109,6 +137,43 @@ def _candidates(probes: DataFrame, targets: DataFrame, size: float) -> DataFrame
     )
 
 
+def _leveled_candidates(probes: DataFrame, targets: DataFrame, levels: list[int]) -> DataFrame:
+    """Pairs (probe, target) whose cells touch on the grid of the probe's own level."""
+    size = _level_chord(F.col("_level"))
+    probe_cells = probes.withColumns(
+        {
+            "_cx": F.floor(F.col("_x") / size),
+            "_cy": F.floor(F.col("_y") / size),
+            "_cz": F.floor(F.col("_z") / size),
+        }
+    )
+    p = _neighbour_cells(probe_cells).select(
+        F.col("location_id").alias("id"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+        "_level",
+        "_cx",
+        "_cy",
+        "_cz",
+    )
+    # Targets are placed on the grid of every level that some probe searches (at most nine).
+    leveled = targets.withColumn("_level", F.explode(F.array(*[F.lit(v) for v in levels])))
+    t = leveled.select(
+        F.col("location_id").alias("other_id"),
+        F.col("latitude").alias("olat"),
+        F.col("longitude").alias("olon"),
+        "_level",
+        F.floor(F.col("_x") / size).alias("_cx"),
+        F.floor(F.col("_y") / size).alias("_cy"),
+        F.floor(F.col("_z") / size).alias("_cz"),
+    )
+    pairs = p.join(t, ["_level", "_cx", "_cy", "_cz"]).where(F.col("id") != F.col("other_id"))
+    return pairs.withColumn(
+        "distance_km",
+        geo.haversine_km(F.col("lat"), F.col("lon"), F.col("olat"), F.col("olon")),
+    )
+
+
 def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(representatives, members): one point per distinct coordinate pair.
 
@@ -132,25 +197,33 @@ def nearest_places(points: DataFrame) -> DataFrame:
     reps, members = collapse_duplicates(points)
     targets = reps.withColumns(_unit_vector(F.col("latitude"), F.col("longitude")))
     targets = materialize(targets, "targets")
-    pending = targets
+    pending = _start_levels(targets)
     settled = []
-    for radius in search_radii(targets.count()):
-        cands = _candidates(pending, targets, _chord(radius))
+    while True:
+        levels = sorted(r["_level"] for r in pending.select("_level").distinct().collect())
+        if not levels:
+            break
+        cands = _leveled_candidates(pending, targets, levels)
         best = materialize(
-            cands.groupBy("id")
+            cands.groupBy("id", "_level")
             .agg(F.min(F.struct("distance_km", "other_id")).alias("_b"))
             .select(
                 F.col("id").alias("location_id"),
                 F.col("_b.other_id").alias("nearest_location_id"),
                 F.col("_b.distance_km").alias("distance_km"),
+                "_level",
             ),
             "nearest",
         )
-        done = best.where(F.col("distance_km") <= radius)
+        done = best.where(F.col("distance_km") <= _level_radius(F.col("_level"))).drop("_level")
         settled.append(done)
-        pending = pending.join(done.select("location_id"), "location_id", "left_anti")
-        if pending.limit(1).count() == 0:
-            break
+        if levels == [MAX_LEVEL]:
+            break  # the whole sphere was searched: places still pending have no other place
+        pending = (
+            pending.join(done.select("location_id"), "location_id", "left_anti")
+            .where(F.col("_level") < MAX_LEVEL)
+            .withColumn("_level", F.col("_level") + 1)
+        )
     rep_nearest = settled[0]
     for s in settled[1:]:
         rep_nearest = rep_nearest.unionByName(s)
