@@ -24,7 +24,7 @@ def write_star_tables(star: Star, database: str) -> None:
 
 
 def star_tables_exist(spark: SparkSession, database: str) -> dict[str, bool]:
-    return {name: spark.catalog.tableExists(name, database) for name in schemas.STAR_TABLES}
+    return {name: spark.catalog.tableExists(f"{database}.{name}") for name in schemas.STAR_TABLES}
 
 
 def read_star_tables(spark: SparkSession, database: str) -> Star:
