@@ -228,3 +228,8 @@ def frost_days_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def growing_degree_days_yearly(spark: SparkSession, folder: str) -> DataFrame:
     """Growing degree days (base 10 °C) per place and year, for crop-season reports."""
     return climate.growing_degree_days_yearly(_history(spark, folder))
+
+
+def uv_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with a UV index of 8 or more per place and month, for public-health reports."""
+    return climate.uv_extreme_days(_history(spark, folder))

@@ -356,3 +356,10 @@ SELECT location_id, CAST(year(date) AS INTEGER) AS year, count(*) AS n_days,
                AS DECIMAL(38, 6))) AS DOUBLE) AS gdd
 FROM history WHERE temperature_2m_max IS NOT NULL AND temperature_2m_min IS NOT NULL
 GROUP BY 1, 2"""
+
+UV_EXTREME_DAYS = f"""
+WITH {HISTORY_CTES}
+SELECT location_id, {_YM}, count(*) AS n_days,
+  count(*) FILTER (WHERE uv_index_max >= 8.0) AS extreme_days, max(uv_index_max) AS max_uv
+FROM history WHERE uv_index_max IS NOT NULL
+GROUP BY 1, 2, 3"""

@@ -326,3 +326,20 @@ def growing_degree_days_yearly(history: DataFrame, base: float = GROWING_BASE_C)
             exact_sum(F.greatest(F.lit(0.0), tmean - F.lit(base))).alias("gdd"),
         )
     )
+
+
+UV_EXTREME = 8.0
+
+
+def uv_extreme_days(history: DataFrame, threshold: float = UV_EXTREME) -> DataFrame:
+    """Per place and month: days with a UV reading, days at or above ``threshold`` and the peak."""
+    valued = history.where(F.col("uv_index_max").isNotNull())
+    return (
+        _ym(valued)
+        .groupBy("location_id", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.count_if(F.col("uv_index_max") >= threshold).alias("extreme_days"),
+            F.max("uv_index_max").alias("max_uv"),
+        )
+    )
