@@ -260,3 +260,17 @@ def test_star_round_trips_through_catalog_tables(spark):
         got = back.tables()[name]
         assert_same_rows(got.collect(), df.collect(), got.columns)
     assert analytics.fact_count_sql(spark, back).first()["n"] == built.fact_weather.count()
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_stage_round_trip_keeps_types_and_values(spark, scratch_dir, fmt):
+    from wxstar import schemas
+    from wxstar.sinks import staging
+    from wxstar.sources import payloads as gate
+
+    days = gate.explode_days(gate.classify(read_payloads(spark, f"{landing(FOLDER)}/payloads.parquet")))
+    path = f"{scratch_dir}/stage-{fmt}"
+    staging.write_stage(days, path, fmt)
+    back = staging.read_stage(spark, path, schemas.PAYLOAD_DAYS, fmt)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in days.schema]
+    assert_same_rows(back.collect(), days.collect(), back.columns)
