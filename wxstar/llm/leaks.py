@@ -30,8 +30,6 @@ BLOCK_BYTES = 8 << 20
 _SLOTS = 22  # bits of the first, coarse lookup
 
 _KEPT = ~T.separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
-_BASE = 0x2545F4914F6CDD1D
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _WIDE = 1 << 20
 
 
@@ -114,10 +112,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
     n = len(data)
     if n < GRAM:
         return np.zeros(0, np.uint64)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(T.BYTE_CODES[data] * T.powers(_BASE, n), out=sums[1:])
-    last = n - GRAM + 1
-    return (sums[GRAM:] - sums[:last]) * T.powers(_INVERSE, n)[:last]
+    starts = np.arange(n - GRAM + 1)
+    return T.Spans(data).hashes(starts, starts + GRAM)
 
 
 def _index(items: pa.Table) -> Pieces:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wxstar.llm import text as T
 from wxstar.llm.components import connected_components
 from wxstar.llm.linking import linked_components
+from wxstar.llm.packed import column_values, packed, runs
 from wxstar.session import materialize
 
 SHINGLE_CHARACTERS = 10
@@ -96,13 +97,6 @@ def _long_lines(chunk: T.Chunk) -> tuple[T.Words, np.ndarray, np.ndarray]:
     return lines, hashes, (np.searchsorted(breaks, lines.starts) - before).astype(np.int32)
 
 
-def _cut(lines: T.Words, chosen: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the chosen lines one after another, and their offsets."""
-    start, size = lines.starts[chosen], (lines.ends - lines.starts)[chosen]
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    return data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])], offsets
-
-
 def _signed(buckets: int) -> Callable:
     """Band keys of the distinct lines, and the places of all lines, dealt to buckets."""
 
@@ -113,21 +107,22 @@ def _signed(buckets: int) -> Callable:
                 continue
             ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[lines.row]
             known, first = np.unique(hashes, return_index=True)
-            data, offsets = _cut(lines, first, lines.data)
+            data, offsets = T.gathered(lines, first, lines.data)
             ends, shingles = T.characters(T.Chunk(chunk.rows, data, offsets), SHINGLE_CHARACTERS)
             minima = _signatures(ends, shingles)
             keys = np.zeros((BANDS, len(first)), np.uint64)
             for k in range(ROWS):
                 keys = T.mix(keys + minima[:, k::ROWS].T)
             keys = (keys + np.arange(BANDS, dtype=np.uint64)[:, None]).ravel()
-            banded = _dealt(
-                keys % np.uint64(buckets), buckets, (keys >> np.uint64(32)).astype(np.uint32), np.tile(known, BANDS)
+            # Half of a key is enough inside a bucket: lines that meet are compared anyway.
+            halves = (keys >> np.uint64(32)).astype(np.uint32)
+            banded = packed(
+                keys % np.uint64(buckets), buckets, ["keys", "lines"], halves, np.tile(known, BANDS)
             )
             own = hashes.view(np.uint64) % np.uint64(buckets)
-            placed = _dealt(own, buckets, hashes, ids, position)
+            placed = packed(own, buckets, ["docs", "positions", "places"], ids, position, hashes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets, dtype=np.int32)), *banded, *placed[1:], placed[0]],
-                ["bucket", "keys", "lines", "docs", "positions", "places"],
+                [*banded.columns, *placed.columns[1:]], [*banded.schema.names, *placed.schema.names[1:]]
             )
 
     return run
@@ -154,36 +149,15 @@ def _signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return filled
 
 
-def _dealt(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Each column as one binary value per bucket."""
-    bucket = bucket.astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    offsets = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return [T.ragged(c[order], offsets) for c in columns]
-
-
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket: lines that share a band key, and the places of lines that repeat exactly."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        bucket = batch.column(0).to_numpy()
-        edges = np.flatnonzero(np.diff(bucket)) + 1
-        for low, high in zip([0, *edges], [*edges, len(bucket)]):
-            if held and high > low and held[0].column(0)[0].as_py() != bucket[low]:
-                yield from _met(held)
-                held = []
-            held.append(batch.slice(low, high - low))
-    if held:
-        yield from _met(held)
-
-
-def _met(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def whole(name: str, kind: type) -> np.ndarray:
-        column = (p.column(p.schema.get_field_index(name)) for p in parts)
-        return np.concatenate([np.frombuffer(T.column_bytes(c)[0].tobytes(), kind) for c in column])
+    for table in runs(batches, "bucket"):
+        yield from _met(table)
+
 
+def _met(table: pa.Table) -> Iterator[pa.RecordBatch]:
     names = ["line", "other", "doc_id", "position"]
-    keys, lines = whole("keys", np.uint32), whole("lines", np.int64)
+    keys, lines = column_values(table, "keys", np.uint32), column_values(table, "lines", np.int64)
     order = np.lexsort((lines, keys))
     keys, lines = keys[order], lines[order]
     begin = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
@@ -191,7 +165,7 @@ def _met(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = np.unique(np.stack([lines, least])[:, lines != least], axis=1)
     empty = pa.nulls(pairs.shape[1], pa.int64())
     yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), empty, pa.nulls(len(empty), pa.int32())], names)
-    lines, docs, positions = whole("places", np.int64), whole("docs", np.int64), whole("positions", np.int32)
+    lines, docs, positions = column_values(table, "places", np.int64), column_values(table, "docs", np.int64), column_values(table, "positions", np.int32)
     order = np.argsort(lines, kind="stable")
     ranked = lines[order]
     twin = np.zeros(len(ranked), bool)
@@ -208,7 +182,7 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in T.chunks(batches):
         lines, hashes, position = _long_lines(chunk)
         known, first = np.unique(hashes, return_index=True)
-        data, offsets = _cut(lines, first, chunk.data)
+        data, offsets = T.gathered(lines, first, chunk.data)
         text = pa.Array.from_buffers(
             pa.string(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())]
         )

@@ -28,7 +28,7 @@ _WORD = "[^\\x20\\x09-\\x0D]+"
 def quality_weight(text: Column) -> Column:
     """Between 0.1 and 1: falls with the share of markup symbols in the text."""
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 1 - 4 * symbols / F.length(text)), F.lit(0.1))
+    return F.coalesce(F.greatest(F.lit(0.1), 1 - F.try_divide(4 * symbols, F.length(text))), F.lit(0.1))
 
 
 def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:

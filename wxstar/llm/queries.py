@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxstar.llm.fertility import quality_report, vocabulary
 from wxstar.llm.leaks import leaks
+from wxstar.llm.licenses import license_scan
 from wxstar.llm.line_duplicates import without_repeated_lines
 from wxstar.llm.mixing import mixed
 from wxstar.llm.near_duplicates import near_duplicates
+from wxstar.llm.personal_data import personal_data
+from wxstar.llm.ppm import scored
+from wxstar.llm.repeats import repeated_passages
+from wxstar.llm.token_counts import token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,11 +28,26 @@ def benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/benchmark.parquet")
 
 
+def ppm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a PPM model of the training documents."""
+    return scored(documents(spark, folder))
+
+
 def tokenizer_fertility(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and token measures of every document, and whether the quality rules keep it."""
     return quality_report(documents(spark, folder), vocabulary())
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return repeated_passages(documents(spark, folder))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many unigram tokens every document has."""
+    return token_counts(documents(spark, folder), vocabulary())
+
+
 def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that nearly equal an earlier line of the corpus."""
     return without_repeated_lines(documents(spark, folder)).select("doc_id", "text", "n_removed_lines")
@@ -38,6 +58,11 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(documents(spark, folder))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan(documents(spark, folder))
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates(documents(spark, folder))
@@ -46,3 +71,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the spans."""
     return leaks(documents(spark, folder), benchmark(spark, folder))
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by format and by learned context."""
+    return personal_data(documents(spark, folder))

@@ -97,6 +97,18 @@ def chunks(
             row = end
 
 
+class Spans:
+    """Hashes of any spans of one byte array, from one pass of running sums."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * powers(_BASE, len(data)), out=self.sums[1:])
+        self.inverse = powers(_INVERSE, len(data) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
 @dataclass
 class Words:
     """Words of a chunk in text order: byte spans, the row each belongs to, the bytes seen."""
@@ -116,13 +128,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        n = len(self.data)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(BYTE_CODES[self.data] * powers(_BASE, n), out=sums[1:])
-        h = (sums[self.ends] - sums[self.starts]) * powers(_INVERSE, n)[self.starts]
-        return mix(h)
+        return Spans(self.data).hashes(self.starts, self.ends)
 
     def bytes_of(self, index: int) -> bytes:
         return self.data[self.starts[index] : self.ends[index]].tobytes()
@@ -183,13 +189,23 @@ def characters(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(counts)), counts)
     reach = np.minimum(np.arange(len(at)) + size, offsets[1:][row])
     keep = (reach == np.arange(len(at)) + size) | (np.arange(len(at)) == offsets[:-1][row])
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
-    start, end = at[keep], np.append(at, len(data))[reach[keep]]
-    hashes = mix((sums[end] - sums[start]) * powers(_INVERSE, len(data))[start])
+    hashes = Spans(data).hashes(at[keep], np.append(at, len(data))[reach[keep]])
     return np.searchsorted(row[keep], np.arange(len(counts) + 1)), hashes
 
 
+def gathered(w: Words, chosen: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the chosen words one after another, and their offsets."""
+    start, size = w.starts[chosen], (w.ends - w.starts)[chosen]
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    return data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])], offsets
+
+
+def hash_of(value: bytes) -> int:
+    """The hash that `Words.hashes` gives a word of these bytes."""
+    chunk = Chunk(None, np.frombuffer(value, np.uint8), np.array([0, len(value)]))
+    return int(words(chunk, np.zeros(256, bool), lower=False).hashes()[0])
+
+
 def row_minima(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The minimum of each row's values; rows without values get the largest value."""
     out = np.full(len(offsets) - 1, np.iinfo(values.dtype).max, values.dtype)
