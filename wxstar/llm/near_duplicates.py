@@ -61,7 +61,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = usable.join(classes, same).where("id = doc_id").select("id", "sketch").distinct()
     groups = _candidates(materialize(nodes, "nodes"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
-    members = texts.join(groups, "id").select("group", "id", "text").distinct()
+    # The candidates grow with the input: texts meet them in a shuffle at every size.
+    members = texts.join(groups.hint("merge"), "id").select("group", "id", "text").distinct()
     found = linked_components(members, PERCENT, word_sets)
     labels = classes.join(found, classes.id == found.node, "left").select(
         *same, F.coalesce("component", "id").alias("component_id")
