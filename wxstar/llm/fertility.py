@@ -121,7 +121,7 @@ def _letters(w: T.Words, chosen: np.ndarray) -> np.ndarray:
     """Letters in the chosen words of each row."""
     at = np.flatnonzero(_LETTERS[w.data])
     many = np.searchsorted(at, w.ends[chosen]) - np.searchsorted(at, w.starts[chosen])
-    return np.bincount(w.row[chosen], many, w.n_rows)
+    return T.row_sums(w.row[chosen], many, w.n_rows)
 
 
 def _repeated_lines(chunk: T.Chunk, w: T.Words) -> np.ndarray:
@@ -170,4 +170,4 @@ def _entropy(tokens: np.ndarray, row: np.ndarray, count: np.ndarray) -> np.ndarr
     times = np.diff(np.append(edge, len(keys)))
     of = keys[edge] >> 32
     share = times / count[of]
-    return np.bincount(of, -share * np.log2(share), len(count))
+    return T.row_sums(of, -share * np.log2(share), len(count))

@@ -21,7 +21,7 @@ SOURCE_WEIGHTS = (3, 1, 2)  # in order of the sources' names, repeating; null co
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 SEED = 17
-_BUCKETS = 4096
+_BUCKETS = 1024  # for each e-fold of the key, so none holds more than 1 in 2,700 of equal weights
 _WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -46,7 +46,7 @@ def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
         (-F.log(uniform) / quality_weight(text)).alias("key"),
     )
     sized = materialize(sized, "sized").withColumn(
-        "bucket", F.floor(_BUCKETS * (1 - F.exp(-F.col("key")))).cast("int")
+        "bucket", F.floor(_BUCKETS * F.log("key")).cast("int")
     )
     parts = materialize(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "buckets")
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")

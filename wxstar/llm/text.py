@@ -206,6 +206,11 @@ def hash_of(value: bytes) -> int:
     return int(words(chunk, np.zeros(256, bool), lower=False).hashes()[0])
 
 
+def row_sums(row: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    """The sum of each row's values, as floating point also where there is none."""
+    return np.bincount(row, values, n_rows).astype(float)
+
+
 def row_minima(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The minimum of each row's values; rows without values get the largest value."""
     out = np.full(len(offsets) - 1, np.iinfo(values.dtype).max, values.dtype)

@@ -73,7 +73,7 @@ def token_counts(docs: DataFrame, model: bytes) -> DataFrame:
             tokens, scores = segmented(data, offsets, pieces)
             columns = [
                 w.counts(), np.bincount(w.row, tokens[which], w.n_rows).astype(np.int64),
-                np.bincount(w.row, scores[which], w.n_rows),
+                T.row_sums(w.row, scores[which], w.n_rows),
             ]
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), *map(pa.array, columns)],
