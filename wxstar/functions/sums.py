@@ -10,8 +10,8 @@ so the total (and every tie between totals) is the same for any partitioning.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Six decimals hold every landed measure exactly; 32 integer digits never overflow.
-EXACT = "decimal(38,6)"
+# Fifteen decimals hold what a double can tell apart in a reading; 23 integer digits never overflow.
+EXACT = "decimal(38,15)"
 
 
 def exact_sum(c: str | Column) -> Column:

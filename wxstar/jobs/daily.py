@@ -78,7 +78,8 @@ def daylight_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return star_plan.clean_readings(_clean(spark, folder))
+    # Every star table groups by reading, which also merges landing copies.
+    return star_plan.clean_readings(clean_ops.usable_rows(_raw(spark, folder)))
 
 
 def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,13 +29,14 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return hist.newest_wins(_clean(spark, folder))
+    # Landing copies tie with their originals, so the newest-wins choice removes them as well.
+    return hist.newest_wins(clean_ops.usable_rows(_raw(spark, folder)))
 
 
 def history_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the clean rows into the persistent history and returns its current rows."""
     path = session.work_path(spark, "history", folder)
-    history_sink.upsert(_clean(spark, folder), path)
+    history_sink.upsert(clean_ops.usable_rows(_raw(spark, folder)), path)
     return history_sink.current_rows(spark, path)
 
 
@@ -192,6 +193,12 @@ def forecast_skill_by_lead(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.skill_by_lead(forecast.forecast_pairs(_clean(spark, folder)))
 
 
+def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast error and rain hits by lead time, against station reports."""
+    reports = spark.read.parquet(table_path(folder, "station_reports"))
+    return forecast.verify(_clean(spark, folder), reports)
+
+
 def forecast_bias_correction(spark: SparkSession, folder: str) -> DataFrame:
     """Mean forecast bias per place and lead learnt before 2025, and the error it removes after."""
     return forecast.bias_correction(forecast.forecast_pairs(_clean(spark, folder)))

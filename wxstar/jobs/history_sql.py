@@ -363,3 +363,25 @@ SELECT location_id, {_YM}, count(*) AS n_days,
   count(*) FILTER (WHERE uv_index_max >= 8.0) AS extreme_days, max(uv_index_max) AS max_uv
 FROM history WHERE uv_index_max IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+FORECAST_VERIFICATION = f"""
+WITH {CLEAN_CTES},
+observed AS (
+  SELECT location_id, observed_on AS date,
+    CASE WHEN NOT isnan(temperature_max) THEN temperature_max END AS t,
+    CASE WHEN NOT isnan(precipitation) AND precipitation >= 0 THEN precipitation END AS p
+  FROM station_reports WHERE observed_on IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY location_id, observed_on ORDER BY reported_at DESC, report_seq DESC) = 1
+),
+pairs AS (
+  SELECT date_diff('day', CAST(c.fetched_at AT TIME ZONE 'UTC' AS DATE), c.date) AS lead,
+    c.temperature_2m_max - o.t AS e,
+    CASE WHEN c.precipitation_sum >= 0 THEN c.precipitation_sum >= 1 END AS told, o.p >= 1 AS wet
+  FROM clean c JOIN observed o USING (location_id, date)
+)
+SELECT CAST(lead AS INTEGER) AS lead, count(e) AS n_temp, avg(abs(e)) AS mae, avg(e) AS bias,
+  count(*) FILTER (told AND wet) AS hits, count(*) FILTER (NOT told AND wet) AS misses,
+  count(*) FILTER (told AND NOT wet) AS false_alarms, count(*) FILTER (NOT told AND NOT wet) AS correct_dry
+FROM pairs WHERE lead BETWEEN 0 AND 6 GROUP BY lead
+"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstar import session
+from wxstar import schemas, session
 from wxstar.functions import text
 from wxstar.operators import spatial
+from wxstar.sinks import landing
 from wxstar.sources import fetch
 from wxstar.sources.tables import read_locations, table_path
 
@@ -33,12 +37,13 @@ def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetches every place and lands the responses; returns the landed payloads rows."""
+    """Fetches every place and adds the responses to the landing table; returns this run's rows."""
     url = spark.conf.get(FORECAST_URL_KEY, OFFLINE_SERVICE_URL)
-    landed = fetch.fetch(_locations(spark, folder), url)
+    responses = fetch.fetch(_locations(spark, folder), url)
     path = session.work_path(spark, "fetched_payloads", folder)
-    landed.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    landed = landing.land_run(responses, path, run, ["location_id"])
+    return landed.select(*[f.name for f in schemas.PAYLOADS.fields])
 
 
 def _named(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,7 @@ def staged_three_task_run(spark: SparkSession, folder: str) -> DataFrame:
     work = session.work_path(spark, "staged_run", folder)
     target = f"{work}/star"
     snapshot_id = staged.run(_payloads(spark, folder), f"{work}/stage", target)
+    # None: nothing was accepted, and nothing was published.
     return snapshot.snapshot_counts(spark, target, snapshot_id)
 
 

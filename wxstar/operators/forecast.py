@@ -60,6 +60,40 @@ def forecast_pairs(clean: DataFrame) -> DataFrame:
     return forecasts.join(observed, ["location_id", "date"])
 
 
+WET_DAY_MM = 1.0
+
+
+def verify(clean: DataFrame, reports: DataFrame) -> DataFrame:
+    """Forecasts of each lead time scored against what stations observed.
+
+    The last report of a place-day counts whole: an older one never fills its gaps. NULL, NaN
+    and negative precipitation are missing. Temperatures give mean error and bias, wet and
+    dry days (from 1 mm) a contingency table.
+    """
+    measured = {
+        "seen_temp": F.nanvl("temperature_max", F.lit(None).cast("double")),
+        "seen_rain": F.when(~F.isnan("precipitation") & (F.col("precipitation") >= 0), F.col("precipitation")),
+    }
+    last = F.max_by(F.struct(*measured), F.struct("reported_at", "report_seq"))
+    observed = reports.where("observed_on is not null").withColumns(measured)
+    observed = observed.groupBy("location_id", F.col("observed_on").alias("date")).agg(last.alias("o"))
+    lead = F.datediff("date", instants.utc_date(F.col("fetched_at"))).alias("lead")
+    rain = F.when(F.col("precipitation_sum") >= 0, F.col("precipitation_sum")).alias("rain")
+    forecasts = clean.select("location_id", "date", lead, "temperature_2m_max", rain)
+    pairs = forecasts.where(F.col("lead").between(0, 6)).join(observed, ["location_id", "date"])
+    error = F.col("temperature_2m_max") - F.col("o.seen_temp")
+    told, wet = F.col("rain") >= WET_DAY_MM, F.col("o.seen_rain") >= WET_DAY_MM
+    return pairs.groupBy("lead").agg(
+        F.count(error).alias("n_temp"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.count_if(told & wet).alias("hits"),
+        F.count_if(~told & wet).alias("misses"),
+        F.count_if(told & ~wet).alias("false_alarms"),
+        F.count_if(~told & ~wet).alias("correct_dry"),
+    )
+
+
 def skill_by_lead(pairs: DataFrame) -> DataFrame:
     err = F.col("forecast") - F.col("observed")
     return pairs.groupBy("lead").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxstar import schemas
 from wxstar.functions import calendar
 from wxstar.plans.star import Star
 
@@ -52,6 +53,16 @@ def register_views(star: Star) -> None:
         df.createOrReplaceTempView(name)
 
 
+def labelled_facts(star: Star) -> DataFrame:
+    """The facts with the place, day and condition that their keys name."""
+    facts = star.fact_weather.join(star.dim_location, "location_id")
+    facts = facts.join(star.dim_date.select("date_id", "date"), "date_id")
+    return facts.join(star.dim_weather_condition, "condition_id").select(
+        *schemas.LOCATION_LABEL, "date", "condition_description",
+        "temperature_2m_max", "temperature_2m_min", "rain_sum", "daylight_hours",
+    )
+
+
 def fact_count_sql(spark: SparkSession, star: Star) -> DataFrame:
     register_views(star)
     return spark.sql("SELECT count(*) AS n FROM fact_weather")

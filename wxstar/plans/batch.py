@@ -11,17 +11,21 @@ built from that copy instead of recomputing the cleaning four times.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wxstar import schemas
 from wxstar.functions import times
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import quality
 from wxstar.plans import star as star_plan
 from wxstar.session import materialize
 from wxstar.sinks import snapshot
+from wxstar.sinks.landing import land_run
+from wxstar.sources import fetch
 
 log = logging.getLogger("wxstar.batch")
 
@@ -104,6 +108,25 @@ def star_from_daily(raw: DataFrame, target: str, on_error: str = "quarantine") -
     return RunReport(snapshot_id, rows_in, quarantined, duplicates, rows_out, hot)
 
 
+def star_from_places(
+    locations: DataFrame,
+    answers: Callable[[DataFrame], DataFrame],
+    landing_path: str,
+    run: str,
+    target: str,
+) -> RunReport:
+    """From configured places to the published star in one run.
+
+    ``answers`` turns the fetchable places into response rows, one per place; normally
+    it is `fetch.fetch` with the service's address. Every answer is landed, failures included,
+    before anything reads it.
+    """
+    responses = answers(fetch.fetchable(locations))
+    landed = land_run(responses, landing_path, run, ["location_id"])
+    payloads = landed.select(*[f.name for f in schemas.PAYLOADS.fields])
+    return star_from_payloads(payloads, target)
+
+
 def star_from_payloads(
     payloads: DataFrame, target: str, on_error: str = "quarantine"
 ) -> RunReport:

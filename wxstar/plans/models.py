@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,17 +75,27 @@ def rain_classifier(history: DataFrame) -> DataFrame:
             LogisticRegression(maxIter=100, regParam=0.001, labelCol="label"),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(held_out)
-    return scored.select(
+    probability = rain_probability(pipeline.fit(train))
+    return held_out.select(
         "location_id",
         "date",
         (F.col("label") > 0).alias("rain_observed"),
-        vector_to_array("probability")[1].alias("rain_probability"),
-        (F.col("prediction") > 0).alias("rain_predicted"),
+        probability.alias("rain_probability"),
+        (probability > 0.5).alias("rain_predicted"),
     )
 
 
+def rain_probability(model: PipelineModel) -> Column:
+    """The fitted model as a column expression over RAIN_FEATURES: no model object runs per row."""
+    _, scaler, logistic = model.stages
+    weighted = zip(RAIN_FEATURES, logistic.coefficients, scaler.mean, scaler.std, strict=True)
+    margin = F.lit(float(logistic.intercept))
+    for name, weight, mean, deviation in weighted:
+        if deviation:  # a constant feature says nothing
+            margin += F.lit(float(weight / deviation)) * (F.col(name) - F.lit(float(mean)))
+    return 1 / (1 + F.exp(-margin))
+
+
 NORMAL_FEATURES = ["latitude", "abs_latitude", "season_sin", "season_cos", "lat_sin", "lat_cos"]
 
 

@@ -49,14 +49,8 @@ def transform_task(spark: SparkSession, stage_dir: str, fmt: str = "parquet") ->
     """Enrich the raw stage and merge rows equal in everything but their landing position."""
     raw = staging.read_stage(spark, f"{stage_dir}/raw", schemas.PAYLOAD_DAYS, fmt)
     key = [c for c in raw.columns if c not in ("payload_seq", "position")]
-    seen = star_plan.payload_seen(F.col("payload_seq"), F.col("position"))
-    first = raw.groupBy(*key).agg(F.min(seen).alias("_f"))
-    merged = first.withColumns(
-        {
-            "payload_seq": F.shiftright("_f", star_plan.POSITION_BITS),
-            "position": F.col("_f").bitwiseAND(F.lit((1 << star_plan.POSITION_BITS) - 1)).cast("int"),
-        }
-    ).select(*raw.columns)
+    first = raw.groupBy(*key).agg(F.min(F.struct("payload_seq", "position")).alias("_f"))
+    merged = first.select(*key, "_f.*").select(*raw.columns)
     enriched = clean_ops.enrich(merged).select(*[f.name for f in ENRICHED.fields])
     path = f"{stage_dir}/enriched"
     staging.write_stage(enriched, path, fmt)
@@ -69,8 +63,11 @@ def load_task(spark: SparkSession, stage_dir: str, target: str, fmt: str = "parq
     return snapshot.publish_star(star_plan.payload_readings(enriched), target)
 
 
-def run(payloads: DataFrame, stage_dir: str, target: str, fmt: str = "parquet") -> str:
+def run(payloads: DataFrame, stage_dir: str, target: str, fmt: str = "parquet") -> str | None:
+    """Runs the three tasks; with no accepted response the published star stays and None is returned."""
     spark = payloads.sparkSession
-    extract_task(payloads, stage_dir, fmt)
+    raw = extract_task(payloads, stage_dir, fmt)
+    if staging.read_stage(spark, raw, schemas.PAYLOAD_DAYS, fmt).isEmpty():
+        return None
     transform_task(spark, stage_dir, fmt)
     return load_task(spark, stage_dir, target, fmt)

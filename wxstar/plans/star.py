@@ -1,15 +1,14 @@
 """The four-table weather star: date, location and condition dimensions plus facts.
 
-Input is a DataFrame of day readings with a ``_seen`` bigint column that
+Input is a DataFrame of day readings with a numeric ``_seen`` column that
 orders rows by first appearance (``arrival_seq`` for flat landed rows,
 ``payload_seq`` then ``position`` for responses, packed into one number so
 that every "first seen" is a plain ``min`` that Spark hash-aggregates). Every surrogate key is gapless
 1..n in first-seen order, so a rerun over the same input reproduces the same
 keys. Dimensions come from one partial aggregation each; the fact table joins
-the date and condition dimensions by broadcast (both are bounded by their
-domain: days and weather codes) and leaves the location join to adaptive
-execution, which broadcasts it when its measured size allows and otherwise
-shuffles with skew splitting.
+the date dimension by broadcast (it is bounded by the calendar) and leaves the
+condition and location joins to adaptive execution, which broadcasts a side when
+its measured size allows and otherwise shuffles with skew splitting.
 """
 
 from __future__ import annotations
@@ -50,28 +49,14 @@ class Star:
         }
 
 
-# Positions within a response stay below 2**16 (a window is at most a few hundred
-# days) and landing numbers below 2**47, so payload_seq * 2**16 + position orders
-# rows by (payload_seq, position) inside a bigint.
-POSITION_BITS = 16
-MAX_PAYLOAD_SEQ = 1 << 47
-
-
 def clean_readings(clean: DataFrame) -> DataFrame:
     """Star input from clean flat rows: first seen = smallest arrival_seq."""
     return clean.withColumn("_seen", F.col("arrival_seq"))
 
 
 def payload_seen(payload_seq: Column, position: Column) -> Column:
-    """(payload_seq, position) packed into one ordered bigint; fails loudly outside its range."""
-    fits = (
-        payload_seq.between(0, MAX_PAYLOAD_SEQ - 1)
-        & position.between(0, (1 << POSITION_BITS) - 1)
-    )
-    packed = payload_seq * F.lit(1 << POSITION_BITS) + position.cast("bigint")
-    return F.when(fits, packed).otherwise(
-        F.raise_error(F.lit("payload_seq or position outside the first-seen encoding"))
-    )
+    """One decimal that orders rows by (payload_seq, position) for any bigint and any position."""
+    return payload_seq.cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + position
 
 
 def payload_readings(days: DataFrame) -> DataFrame:
@@ -111,12 +96,10 @@ def build_dim_condition(readings: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], broadcast: bool):
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]):
     r = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols], *[
         c for c in right.columns if c not in cols
     ])
-    if broadcast:
-        r = F.broadcast(r)
     cond = None
     for c in cols:
         term = left[c].eqNullSafe(r[f"_k_{c}"])
@@ -135,9 +118,9 @@ def fact_rows(
     facts = readings.groupBy(*READING_KEY).agg(F.min("_seen").alias("_first"))
     facts = facts.join(F.broadcast(dim_date.select("date", "date_id")), "date", "left")
     facts = _null_safe_join(
-        facts, dim_condition.select("weather_code", "condition_id"), ["weather_code"], True
+        facts, dim_condition.select("weather_code", "condition_id"), ["weather_code"]
     )
-    return _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL, False)
+    return _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL)
 
 
 def number_facts(rows: DataFrame) -> DataFrame:

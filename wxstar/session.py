@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,6 +50,26 @@ def work_path(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/wxstar/{job}/{digest}"
 
 
+def none_if_missing(error: AnalysisException) -> None:
+    """None when a table's folder is absent or still empty; any other error is raised again."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
+_WRITTEN: list[str] = []
+
+
+def remove_materialized(spark: SparkSession) -> None:
+    """Deletes the intermediate tables that this process wrote; call it once results are stored.
+
+    DataFrames returned by jobs may still read these tables until then.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` once as Parquet below the shared checkpoint folder and reads it back.
 
@@ -59,5 +80,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/wxstar/materialized/{label}-{uuid.uuid4().hex}"
+    _WRITTEN.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

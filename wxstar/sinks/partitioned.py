@@ -11,13 +11,11 @@ month never reads the files it is replacing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstar.session import materialize
+from wxstar.session import materialize, none_if_missing
 
 PARTITIONS = ["year", "month"]
 
@@ -30,8 +28,8 @@ def read(spark: SparkSession, path: str) -> DataFrame | None:
     """All rows of the table (with its year and month columns), or None before the first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        return none_if_missing(error)
 
 
 def touched_months(df: DataFrame) -> list[tuple[int, int]]:
@@ -41,8 +39,7 @@ def touched_months(df: DataFrame) -> list[tuple[int, int]]:
 
 def in_months(months: list[tuple[int, int]]) -> Column:
     """A filter on the partition columns, so the scan lists only these months' folders."""
-    terms = [(F.col("year") == y) & (F.col("month") == m) for y, m in months]
-    return reduce(lambda a, b: a | b, terms, F.lit(False))
+    return (F.col("year") * 12 + F.col("month")).isin([12 * y + m for y, m in months])
 
 
 def replace_months(

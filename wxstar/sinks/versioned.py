@@ -14,12 +14,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxstar.session import none_if_missing
+
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     try:
         manifests = spark.read.schema("version string").json(f"{path}/manifests/*")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        return none_if_missing(error)
     row = manifests.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 

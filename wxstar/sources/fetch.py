@@ -87,6 +87,18 @@ def http_transport(timeout: float = TIMEOUT_SECONDS) -> Transport:
     return get
 
 
+def transport_error(exc: Exception) -> str:
+    """The landed text of a failure, under the names that the response gate tells apart."""
+    cause = exc.reason if isinstance(exc, urllib.error.URLError) else exc
+    if isinstance(cause, TimeoutError):
+        kind = "Timeout"
+    elif isinstance(exc, OSError):  # refused, reset or unresolved; URLError is one as well
+        kind = "ConnectionError"
+    else:
+        kind = type(exc).__name__
+    return f"{kind}: {exc}"
+
+
 def _fetch_batches(base_url: str, transport: Transport) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,7 +109,7 @@ def _fetch_batches(base_url: str, transport: Transport) -> Callable:
                 try:
                     status, body = transport(request_url(base_url, row))
                 except Exception as exc:  # any transport failure is landed, not raised
-                    error = f"{type(exc).__name__}: {exc}"
+                    error = transport_error(exc)
                 out.append(
                     {
                         "location_id": row["location_id"],
@@ -127,10 +139,9 @@ def fetch(
     transport: Transport | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Calls the forecast service for every fetchable place; one payloads row per request.
+    """Calls the forecast service for every fetchable place; one response row per request.
 
-    ``payload_seq`` is assigned from the batch's landing order afterwards by
-    the caller's landing table; here it is left to Spark's unique row ids.
+    The landing table numbers the responses (see `wxstar.sinks.landing`).
     """
     requests = build_requests(locations).join(
         locations.select("location_id", "location_name", "timezone"), "location_id"
@@ -146,5 +157,4 @@ def fetch(
         for f in schemas.PAYLOADS.fields
         if f.name != "payload_seq"
     )
-    landed = requests.mapInPandas(_fetch_batches(base_url, transport or http_transport()), schema)
-    return landed.select(F.monotonically_increasing_id().alias("payload_seq"), *FETCHED_COLUMNS)
+    return requests.mapInPandas(_fetch_batches(base_url, transport or http_transport()), schema)

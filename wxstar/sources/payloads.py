@@ -130,7 +130,7 @@ def explode_days(classified: DataFrame) -> DataFrame:
     }
     for name in schemas.DAILY_VARIABLES:
         if name in schemas.INT_MEASURES:
-            cols[name] = element(name, "double").cast("int")
+            cols[name] = element(name, "double").try_cast("int")
         elif name not in ("sunrise", "sunset"):
             cols[name] = F.nanvl(element(name, "double"), F.lit(None).cast("double"))
     out = rows.withColumns(cols).withColumn("position", F.col("position").cast("int"))
