@@ -79,3 +79,17 @@ def test_nearest_matches_brute_force(spark):
             # Only an exact tie in distance may pick another place; ties go to the smaller id.
             other = next(p for p in pts if p[0] == r[1])
             assert abs(_km(next(p for p in pts if p[0] == r[0])[1:], other[1:]) - e[2]) < 1e-9
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    """2,000 made-up places in a row, each linked to the next only."""
+    from wxstar.operators import components
+
+    rounds = []
+    write = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, label: rounds.append(label) or write(df, label))
+    edges = spark.range(1, 2000).selectExpr("(id * 7919) % 100003 AS a", "((id + 1) * 7919) % 100003 AS b")
+    found = components.connected_components(edges).collect()
+    assert len(found) == 2000 and len({r.component for r in found}) == 1
+    assert found[0].component == min(r.node for r in found)
+    assert len(rounds) <= 16

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxstar.functions import geo
+from wxstar.operators.components import connected_components
 from wxstar.session import materialize
 
 # Half the circumference rounded up: a search of this radius reaches every place.
@@ -265,7 +266,7 @@ def _cell_key(x: str, y: str, z: str) -> Column:
 
 
 def _cell_links(located: DataFrame, link_km: float, side: float) -> DataFrame:
-    """Pairs of distinct cells holding two places at most ``link_km`` apart (both directions)."""
+    """Pairs of distinct cells holding two places at most ``link_km`` apart."""
     cells = _cells(located, side)
     offsets = F.array(
         *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _REACH]
@@ -293,10 +294,9 @@ def _cell_links(located: DataFrame, link_km: float, side: float) -> DataFrame:
     near = probes.join(targets, ["_cx", "_cy", "_cz"]).where(
         geo.haversine_km(F.col("lat"), F.col("lon"), F.col("olat"), F.col("olon")) <= link_km
     )
-    one_way = near.select(
+    return near.select(
         _cell_key("sx", "sy", "sz").alias("src"), _cell_key("_cx", "_cy", "_cz").alias("dst")
     ).distinct()
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
 def proximity_components(points: DataFrame, link_km: float = LINK_KM) -> DataFrame:
@@ -305,11 +305,9 @@ def proximity_components(points: DataFrame, link_km: float = LINK_KM) -> DataFra
     Places fall into cells of a 3-D grid whose diagonal is just under the link
     chord, so all places of one cell are linked to each other without being
     compared. Only places in different nearby cells are compared, and a link
-    joins their two cells. Components are then found on the graph of cells by
-    min-label propagation (labels start as the smallest place id of each cell
-    and take the smallest label among linked cells each round; each round is
-    written below the shared checkpoint folder and the loop ends when no
-    label changes). Places at identical coordinates are collapsed first.
+    joins their two cells. Each cell goes by its smallest place id, and the graph
+    of cells is settled in rounds that grow with the logarithm of its longest chain.
+    Places at identical coordinates are collapsed first.
     """
     reps, members = collapse_duplicates(points)
     located = reps.withColumns(_unit_vector(F.col("latitude"), F.col("longitude")))
@@ -322,27 +320,13 @@ def proximity_components(points: DataFrame, link_km: float = LINK_KM) -> DataFra
         "cells",
     )
     links = materialize(_cell_links(located, link_km, side), "cell_links")
-    labels = placed_reps.groupBy("cell").agg(F.min("location_id").alias("label"))
-    while True:
-        offered = (
-            links.join(labels.withColumnRenamed("cell", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("_offer"))
-        )
-        updated = materialize(
-            labels.join(offered.withColumnRenamed("src", "cell"), "cell", "left").select(
-                "cell",
-                F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias(
-                    "label"
-                ),
-                (F.col("_offer") < F.col("label")).alias("_changed"),
-            ),
-            "cell_labels",
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+    firsts = placed_reps.groupBy("cell").agg(F.min("location_id").alias("first"))
+    ends = links.join(firsts.select(F.col("cell").alias("src"), F.col("first").alias("a")), "src")
+    ends = ends.join(firsts.select(F.col("cell").alias("dst"), F.col("first").alias("b")), "dst")
+    joined = connected_components(ends.select("a", "b"))
+    labels = firsts.join(joined, firsts["first"] == joined["node"], "left").select(
+        "cell", F.coalesce("component", "first").alias("label")
+    )
     rep_labels = placed_reps.join(labels, "cell").select(
         F.col("location_id").alias("rep_id"), "label"
     )
