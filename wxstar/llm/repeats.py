@@ -28,8 +28,6 @@ PASSAGE = 50
 HEAD = 20
 SPREAD = PASSAGE - HEAD + 1
 
-_NONE = np.uint64((1 << 64) - 1)
-
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, start_word, end_word): passages of 50 words or more that other documents share.
@@ -83,12 +81,15 @@ def _kept(w: T.Words) -> tuple[np.ndarray, np.ndarray]:
     last = n - HEAD + 1
     inverse = T.powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64), n)[:last]
     heads = T.mix((sums[HEAD:] - sums[:last]) * inverse)
-    least = _running(heads, SPREAD, np.minimum)
+    # Of equal hashes the leftmost counts, or a text that repeats one word would keep every place.
+    places = np.uint64((1 << max(24, n.bit_length())) - 1)
+    ranked = heads & ~places | np.arange(last, dtype=np.uint64)
+    least = _running(ranked, SPREAD, np.minimum)
     # A window of 50 words that runs into the next text keeps nothing.
     least = np.where(w.row[: len(least)] == w.row[PASSAGE - 1 :], least, 0)
     edge = np.zeros(SPREAD - 1, np.uint64)
     chosen = _running(np.concatenate([edge, least, edge]), SPREAD, np.maximum)
-    kept = np.flatnonzero(chosen == heads)
+    kept = np.flatnonzero(chosen == ranked)
     return kept, heads[kept]
 
 
