@@ -134,7 +134,8 @@ def _signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     An empty slot takes the value of another one, in an order that is the same for all lines.
     """
     rows = len(offsets) - 1
-    slot = shingles % np.uint64(_SLOTS)
+    # The upper half of a hash, scaled to the slots: much cheaper than a division.
+    slot = (shingles >> np.uint64(32)) * np.uint64(_SLOTS) >> np.uint64(32)
     least = np.full((rows, _SLOTS), np.iinfo(np.uint64).max, np.uint64)
     at = np.repeat(np.arange(rows) * _SLOTS, np.diff(offsets)) + slot.astype(np.int64)
     np.minimum.at(least.reshape(-1), at, shingles)

@@ -186,11 +186,13 @@ def characters(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.flatnonzero((data & 0xC0) != 0x80)
     offsets = np.searchsorted(at, chunk.offsets)
     counts = np.diff(offsets)
-    row = np.repeat(np.arange(len(counts)), counts)
-    reach = np.minimum(np.arange(len(at)) + size, offsets[1:][row])
-    keep = (reach == np.arange(len(at)) + size) | (np.arange(len(at)) == offsets[:-1][row])
-    hashes = Spans(data).hashes(at[keep], np.append(at, len(data))[reach[keep]])
-    return np.searchsorted(row[keep], np.arange(len(counts) + 1)), hashes
+    many = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    ends = np.concatenate([[0], np.cumsum(many)])
+    first = np.repeat(offsets[:-1] - ends[:-1], many) + np.arange(ends[-1])
+    stop = np.minimum(first + size, len(at))
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    stop[ends[short]] = offsets[short + 1]
+    return ends, Spans(data).hashes(at[first], np.append(at, len(data))[stop])
 
 
 def gathered(w: Words, chosen: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
