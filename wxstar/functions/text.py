@@ -26,7 +26,9 @@ def canonical_name(name: str | None) -> str | None:
 
 
 def _canonical_names(names: pd.Series) -> pd.Series:
-    return names.map(canonical_name, na_action="ignore")
+    # Names repeat from row to row, so each is made canonical once a batch.
+    keys = {name: canonical_name(name) for name in names.dropna().unique()}
+    return names.map(keys)
 
 
 def name_key(name: Column) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxstar import session
 from wxstar.operators import clean as clean_ops
-from wxstar.operators import quality
-from wxstar.plans import analytics, batch
+from wxstar.operators import label_versions, quality
+from wxstar.plans import analytics, batch, growing
 from wxstar.plans import star as star_plan
 from wxstar.sinks import snapshot
 from wxstar.sources.tables import read_daily_raw, table_path
@@ -102,6 +102,16 @@ def fact_weather_build(spark: SparkSession, folder: str) -> DataFrame:
     return star_plan.build_star(_readings(spark, folder)).fact_weather
 
 
+def dim_location_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of every place's name, coordinates and zone, as its fetches labelled it."""
+    return label_versions.label_versions(_clean(spark, folder))
+
+
+def star_append_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the landed rows year by year into a star that keeps its keys; returns the facts."""
+    return growing.load_by_year(_raw(spark, folder), session.work_path(spark, "star_growing", folder))
+
+
 def star_target(spark: SparkSession, folder: str) -> str:
     """The folder below the shared checkpoint folder where this landing's star is published."""
     return session.work_path(spark, "star_daily", folder)

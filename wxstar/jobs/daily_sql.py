@@ -46,6 +46,12 @@ CONDITION_CASE = (
 # Daylight seconds to hours: (s / 3600 * 100) rounded half to even, then / 100.
 DAYLIGHT_HOURS = "round_even(daylight_duration / 3600.0 * 100.0, 0) / 100.0"
 
+# NFC, trimmed, inner white-space runs made one space, lower case.
+NAME_KEY = (
+    "lower(regexp_replace(regexp_replace(nfc_normalize(location_name), "
+    "'^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
+)
+
 _NO_NAN = ", ".join(
     f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in schemas.DOUBLE_MEASURES
 )
@@ -276,3 +282,64 @@ SELECT fetch_seq, min(location_id) AS location_id, CAST(count(*) AS INTEGER) AS
   list(rain_sum ORDER BY date, arrival_seq) AS rain_sum,
   list(weather_code ORDER BY date, arrival_seq) AS weather_code
 FROM clean GROUP BY fetch_seq"""
+
+_LABEL = "name_key, latitude, longitude, timezone"
+_PLACE_ORDER = "PARTITION BY location_id ORDER BY fetched_at, fetch_seq, arrival_seq"
+
+DIM_LOCATION_VERSIONS = f"""
+WITH {CLEAN_CTES},
+keyed AS (SELECT *, {NAME_KEY} AS name_key FROM clean),
+labelled AS (SELECT *, row({_LABEL}) AS label FROM keyed),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR label IS DISTINCT FROM lag(label) OVER w
+    THEN 1 ELSE 0 END AS begins
+  FROM labelled WINDOW w AS ({_PLACE_ORDER})
+),
+numbered AS (
+  SELECT *, CAST(sum(begins) OVER ({_PLACE_ORDER} ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version
+  FROM marked
+),
+versions AS (
+  SELECT location_id, version, {_LABEL}, min(fetched_at) AS valid_from, count(*) AS n_rows
+  FROM numbered GROUP BY location_id, version, {_LABEL}
+)
+SELECT location_id, version, {_LABEL}, valid_from,
+  lead(valid_from) OVER (PARTITION BY location_id ORDER BY version) AS valid_to, n_rows
+FROM versions"""
+
+_READING = (
+    "location_name, latitude, longitude, timezone, date, "
+    + ", ".join(schemas.MEASURES)
+    + ", daylight_duration, sunrise, sunset"
+)
+
+
+def _first_loaded(name: str, key: str, number: str) -> str:
+    """Rows told apart by ``key``, numbered by the load that brought them, then by arrival."""
+    return f"""
+{name} AS (
+  SELECT {key}, row_number() OVER (ORDER BY min((load_year, arrival_seq))) AS {number},
+    min(load_year) AS load_year
+  FROM loads GROUP BY {key}
+)"""
+
+
+STAR_APPEND_LOAD = f"""
+WITH {CLEAN_CTES},
+loads AS (
+  SELECT *, CAST(year(landed_at AT TIME ZONE 'UTC') AS INTEGER) AS load_year
+  FROM usable WHERE landed_at IS NOT NULL
+),
+{_first_loaded('days', 'date', 'date_id')},
+{_first_loaded('labels', 'location_name, latitude, longitude, timezone', 'label_id')},
+{_first_loaded('codes', 'weather_code', 'condition_id')},
+{_first_loaded('facts', _READING, 'fact_id')}
+SELECT f.fact_id, f.load_year, d.date_id, l.label_id AS location_id, c.condition_id,
+  f.temperature_2m_max, f.temperature_2m_min, f.rain_sum, {DAYLIGHT_HOURS} AS daylight_hours
+FROM facts f
+JOIN days d ON d.date = f.date
+JOIN codes c ON c.weather_code IS NOT DISTINCT FROM f.weather_code
+JOIN labels l ON l.location_name IS NOT DISTINCT FROM f.location_name
+  AND l.latitude IS NOT DISTINCT FROM f.latitude
+  AND l.longitude IS NOT DISTINCT FROM f.longitude
+  AND l.timezone IS NOT DISTINCT FROM f.timezone"""

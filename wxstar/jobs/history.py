@@ -11,13 +11,16 @@ from wxstar import session
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import forecast, monitoring, runs
 from wxstar.operators import history as hist
+from wxstar.operators import history_merge
 from wxstar.plans import climate, clustering, models
 from wxstar.session import materialize
 from wxstar.sinks import history as history_sink
 from wxstar.sinks import partitioned
-from wxstar.sources.tables import read_daily_raw, read_locations, table_path
+from wxstar.sources import payloads as gate
+from wxstar.sources.tables import read_daily_raw, read_locations, read_payloads, table_path
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+FEED_UNTIL = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +48,19 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return hist.as_of(_clean(spark, folder), AS_OF)
 
 
+def history_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that the year 2025 added to the history or revised, with their values at its end."""
+    return history_merge.change_feed(_clean(spark, folder), AS_OF, FEED_UNTIL)
+
+
+def history_from_both_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """One newest-wins reading per place and day from responses and flat rows together."""
+    responses = gate.classify(read_payloads(spark, table_path(folder, "payloads")))
+    return history_merge.merge_landings(
+        clean_ops.usable_rows(_raw(spark, folder)), gate.explode_days(responses, ("fetched_at",))
+    )
+
+
 def partitioned_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the history partitioned by year and month, replacing only touched partitions."""
     out = session.work_path(spark, "history_export", folder)

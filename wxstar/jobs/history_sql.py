@@ -4,7 +4,9 @@ Built on the shared fragments of :mod:`wxstar.jobs.daily_sql`; see there for
 how the tests use these statements.
 """
 
+from wxstar import schemas
 from wxstar.jobs.daily_sql import CLEAN_CTES, CONDITION_CASE, HISTORY_CTES
+from wxstar.jobs.payloads_sql import DAYS_CTES
 
 _YM = "CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month"
 _HISTORY_COLUMNS = """location_id, date, fetch_seq, fetched_at, temperature_2m_max,
@@ -385,3 +387,46 @@ SELECT CAST(lead AS INTEGER) AS lead, count(e) AS n_temp, avg(abs(e)) AS mae, av
   count(*) FILTER (told AND NOT wet) AS false_alarms, count(*) FILTER (NOT told AND NOT wet) AS correct_dry
 FROM pairs WHERE lead BETWEEN 0 AND 6 GROUP BY lead
 """
+
+_VALUES = ", ".join([*schemas.MEASURES, "daylight_duration", "sunrise", "sunset"])
+
+
+def _history_at(moment: str) -> str:
+    return f"""(
+  SELECT location_id, date, row({_VALUES}) AS packed, {_VALUES} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY location_id, date
+      ORDER BY fetched_at DESC, fetch_seq DESC, arrival_seq ASC) AS rn
+    FROM clean WHERE landed_at <= TIMESTAMPTZ '{moment}')
+  WHERE rn = 1)"""
+
+
+HISTORY_CHANGE_FEED = f"""
+WITH {CLEAN_CTES},
+before AS {_history_at('2025-01-01 00:00:00+00')},
+now AS {_history_at('2026-01-01 00:00:00+00')}
+SELECT n.location_id, n.date, CASE WHEN b.date IS NULL THEN 'inserted' ELSE 'revised' END AS change,
+  n.* EXCLUDE (location_id, date, packed)
+FROM now n LEFT JOIN before b
+  ON b.location_id IS NOT DISTINCT FROM n.location_id AND b.date = n.date
+WHERE b.date IS NULL OR b.packed IS DISTINCT FROM n.packed"""
+
+HISTORY_FROM_BOTH_LANDINGS = f"""
+WITH {CLEAN_CTES},{DAYS_CTES.strip()},
+readings AS (
+  SELECT location_id, date, 'flat' AS source, fetched_at, fetch_seq AS number, arrival_seq AS place,
+    {_VALUES}
+  FROM clean
+  UNION ALL
+  SELECT d.location_id, d.date, 'payload', p.fetched_at, d.payload_seq, d.position,
+    {", ".join("d." + c for c in _VALUES.split(", "))}
+  FROM days d JOIN (SELECT DISTINCT payload_seq, fetched_at FROM payloads) p USING (payload_seq)
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY location_id, date ORDER BY fetched_at DESC, source, number DESC, place) AS rn,
+    max(source) OVER day_ <> min(source) OVER day_ AS mixed
+  FROM readings WINDOW day_ AS (PARTITION BY location_id, date)
+)
+SELECT location_id, date, source, CASE WHEN mixed THEN 2 ELSE 1 END AS n_sources, fetched_at, {_VALUES}
+FROM ranked WHERE rn = 1"""

@@ -5,6 +5,8 @@ them a plain statement of the result; the Spark jobs avoid that with a grid
 join. See :mod:`wxstar.jobs.daily_sql` for how the tests use these statements.
 """
 
+from wxstar.jobs.daily_sql import NAME_KEY
+
 _VALID = """latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude)
   AND NOT isnan(longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"""
 
@@ -37,21 +39,15 @@ SELECT location_id, latitude, longitude, coalesce(past_days, 7) AS past_days,
     AS daily_variables
 FROM locations WHERE {_VALID}"""
 
-# NFC, trimmed, inner white-space runs made one space, lower case.
-_NAME_KEY = (
-    "lower(regexp_replace(regexp_replace(nfc_normalize(location_name), "
-    "'^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
-)
-
 LOCATION_NAME_NORMALIZE = f"""
-WITH named AS (SELECT location_id, location_name, {_NAME_KEY} AS name_key FROM locations)
+WITH named AS (SELECT location_id, location_name, {NAME_KEY} AS name_key FROM locations)
 SELECT location_id, location_name, name_key,
   count(*) OVER (PARTITION BY name_key) AS n_same_key
 FROM named"""
 
 DUPLICATE_PLACE_NAMES = f"""
 WITH named AS (
-  SELECT location_id, {_NAME_KEY} AS name_key, latitude, longitude, {_VALID} AS valid
+  SELECT location_id, {NAME_KEY} AS name_key, latitude, longitude, {_VALID} AS valid
   FROM locations
 ),
 groups AS (

@@ -102,12 +102,13 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     return classify(payloads).select("payload_seq", "reject_reason")
 
 
-def explode_days(classified: DataFrame) -> DataFrame:
+def explode_days(classified: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Day rows of accepted payloads: element i of every array becomes row i.
 
     The arrays are zipped by position and exploded with their index, so a
     JSON null gives NULL in its own row and never shifts later elements.
-    Location labels come from the payload row, not the body's grid point.
+    Location labels come from the payload row, not the body's grid point. ``carried`` names
+    further payload columns to keep.
     """
     accepted = classified.where(F.col("reject_reason").isNull())
     names = ["time", *schemas.DAILY_VARIABLES]
@@ -116,6 +117,7 @@ def explode_days(classified: DataFrame) -> DataFrame:
         "payload_seq",
         "location_id",
         *schemas.LOCATION_LABEL,
+        *carried,
         F.posexplode(zipped).alias("position", "d"),
     )
 
@@ -134,7 +136,7 @@ def explode_days(classified: DataFrame) -> DataFrame:
         elif name not in ("sunrise", "sunset"):
             cols[name] = F.nanvl(element(name, "double"), F.lit(None).cast("double"))
     out = rows.withColumns(cols).withColumn("position", F.col("position").cast("int"))
-    return out.select(*[f.name for f in schemas.PAYLOAD_DAYS.fields])
+    return out.select(*[f.name for f in schemas.PAYLOAD_DAYS.fields], *carried)
 
 
 def required_columns(payloads: DataFrame, required: list[str] | None = None) -> DataFrame:
