@@ -1,18 +1,14 @@
 """Gapless surrogate keys in first-seen order.
 
 ``row_number()`` over an un-partitioned window would pull every row into one
-task. Instead the rows are cut into buckets by bounds on the leading ordering
-column (equal-width ranges between its exact minimum and maximum), counted per
-bucket, and numbered with ``row_number()`` inside each bucket; a bucket's
-starting offset is the number of rows in the buckets before it, taken from a
-running sum over the small table of bucket counts.
-
-Everything stays one lazy plan: the key range is a scalar subquery of exact
-aggregates, so the count and the numbering see the same bounds, and a task
-recomputed after a lost executor produces the same keys. The bucket of a row depends only on its key and the order
-inside a bucket is the full (unique) ordering key, so the result equals a
-global ``row_number()`` whatever the partitioning of the input. When a report
-never reads the key, column pruning removes the numbering from its plan.
+task. Instead Spark deals the rows out by ranges of the ordering key, of about
+equal numbers of rows however unevenly the key is spread, and each range is
+numbered on its own. A range starts after the number of rows in the ranges
+before it, taken from a running sum over the small table of range sizes.
+
+The dealt rows are written once, so sizes and numbering see the same ranges,
+and a task recomputed after a lost executor produces the same keys. The key
+is the rank in the full (unique) order, whatever the ranges were.
 """
 
 from __future__ import annotations
@@ -20,56 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(DEFAULT_BUCKETS, configured)
-
-
-def with_bucket(df: DataFrame, lead: Column, buckets: int, name: str) -> DataFrame:
-    """Adds ``name``: the bucket 0..buckets-1 of ``lead`` among equal-width key ranges.
-
-    The range is the exact minimum and maximum of the leading key, read from
-    one scalar subquery; exact aggregates give the same bounds however often
-    they are evaluated. Landing sequence numbers are dense, so equal-width
-    ranges hold about equal numbers of rows; an uneven spread only makes some
-    buckets larger, never the numbering wrong.
-    """
-    key = lead.cast("double")
-    span = df.select(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi")).alias("_s")).scalar()
-    staged = df.withColumn("_span", span)
-    lo, hi = F.col("_span.lo"), F.col("_span.hi")
-    width = (hi - lo) / F.lit(float(buckets)) + F.lit(1e-9)
-    index = F.floor((key - lo) / width).cast("int")
-    bucket = F.coalesce(F.least(F.greatest(index, F.lit(0)), F.lit(buckets - 1)), F.lit(0))
-    return staged.withColumn(name, bucket).drop("_span")
+from wxstar.session import materialize
 
 
-def number_rows(
-    df: DataFrame,
-    order: list[str | Column],
-    id_col: str,
-    buckets: int | None = None,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str | Column], id_col: str) -> DataFrame:
     """Adds ``id_col`` = 1..n in ascending order of ``order`` (a unique key)."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    bucketed = with_bucket(df, cols[0], bucket_count(df, buckets), "_bucket")
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per bucket, so the broadcast is bounded by the bucket count.
+    dealt = df.repartitionByRange(*cols).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(dealt, "numbering")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so the broadcast is bounded by the number of shuffle partitions.
     offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    inside = Window.partitionBy("_bucket").orderBy(*cols)
+    inside = Window.partitionBy("_range").orderBy(*cols)
     return (
-        bucketed.withColumn("_i", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_bucket")
+        ranges.withColumn("_i", F.row_number().over(inside))
+        .join(F.broadcast(offsets), "_range")
         .withColumn(id_col, (F.col("_offset") + F.col("_i")).cast("bigint"))
-        .drop("_bucket", "_i", "_offset")
+        .drop("_range", "_i", "_offset")
     )
 
 

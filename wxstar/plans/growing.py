@@ -100,7 +100,7 @@ def append_load(raw: DataFrame, target: str, year: int) -> int:
         dimensions.append(table)
         total += added
     found = star.fact_rows(readings, *dimensions).withColumnRenamed("_first", "_seen")
-    new = materialize(_lacking(read_table(spark, target, "fact_weather"), found, _READING), "new-facts")
+    new = _lacking(read_table(spark, target, "fact_weather"), found, _READING)
     numbered = keys.number_rows(new, ["_seen"], "fact_id").withColumn("load_year", F.lit(year))
     total += _add(spark, target, part, "fact_weather", numbered)[1]
     if total:

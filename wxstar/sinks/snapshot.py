@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from wxstar import schemas
 from wxstar.plans import star as star_plan
 from wxstar.plans.star import Star
-from wxstar.session import materialize
 
 MANIFEST = T.StructType(
     [
@@ -83,8 +82,6 @@ def publish_star(readings: DataFrame, target: str) -> str:
     The three dimensions are written first; the fact table then takes its keys
     from the written dimensions, so it is never computed against a second
     evaluation of them and its keys always match the published dimensions.
-    The distinct readings are grouped and joined once and written before they
-    are numbered, since numbering reads its input more than once.
     """
     spark = readings.sparkSession
     snapshot_id = _new_snapshot_id()
@@ -98,12 +95,8 @@ def publish_star(readings: DataFrame, target: str) -> str:
             spark, star_plan.build_dim_condition(readings), folder, "dim_weather_condition"
         ),
     }
-    # The unnumbered fact rows are written once; numbering then reads them, not the readings.
-    rows = materialize(
-        star_plan.fact_rows(
-            readings, written["dim_date"], written["dim_location"], written["dim_weather_condition"]
-        ),
-        "fact_rows",
+    rows = star_plan.fact_rows(
+        readings, written["dim_date"], written["dim_location"], written["dim_weather_condition"]
     )
     fact = star_plan.number_facts(rows)
     written["fact_weather"] = _write_table(spark, fact, folder, "fact_weather")
