@@ -1,11 +1,12 @@
 """Fuzzy duplicate lines: one line stays of every group of nearly equal lines.
 
-Lines are sets of character shingles. MinHash signatures in eleven bands of four rows
-bring together lines of similarity 0.8 with probability 0.997, and of 0.85 with 0.9997;
-shingles are long enough that unrelated lines hardly ever meet. Banded lines
-form candidate groups by distributed union-find; inside a group exact Jaccard
-similarities decide, and the lines that they connect are one component. The line that comes first
-by (doc_id, position) stays.
+Lines are sets of character shingles, short enough that a changed character leaves a line of
+50 characters similar to what it was. MinHash signatures in nineteen bands of six rows bring
+together lines of similarity 0.8 with probability 0.997, and of 0.85 with 0.9999. Lines that
+share a band are a candidate group; inside each group exact Jaccard similarities decide, and
+the lines that they connect are one component. Groups are not joined before that, as chance
+meetings would chain unrelated lines together. The line that comes first by (doc_id, position)
+stays.
 
 Band keys travel as packed arrays, one row per chunk of text and bucket, so the shuffle
 moves few rows; a line that repeats inside a chunk is sent once.
@@ -23,12 +24,11 @@ from pyspark.sql import functions as F
 from wxstar.llm import text as T
 from wxstar.llm.linking import linked_components
 from wxstar.llm.packed import column_values, packed, runs
-from wxstar.operators.components import connected_components
 from wxstar.session import materialize
 
-SHINGLE_CHARACTERS = 10
+SHINGLE_CHARACTERS = 5
 PERCENT = 80
-BANDS, ROWS = 11, 4
+BANDS, ROWS = 19, 6
 MIN_BYTES = 40  # shorter lines are headings, dates and the like, and always stay
 
 _SLOTS = BANDS * ROWS
@@ -55,18 +55,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(_signed(buckets), _PACKED).repartition(buckets, "bucket")
     found = packed.sortWithinPartitions("bucket").mapInArrow(
-        _meet, "line bigint, other bigint, doc_id bigint, position int"
+        _meet, "line bigint, group bigint, doc_id bigint, position int"
     )
     found = materialize(found, "line-meetings")
-    banded = found.where("other is not null").select(F.col("line").alias("a"), F.col("other").alias("b"))
-    groups = connected_components(banded).select(
-        F.col("node").alias("id"), F.col("component").alias("group")
-    )
+    groups = found.where("group is not null").select(F.col("line").alias("id"), "group").distinct()
     lines = texts.mapInArrow(_lines, "id bigint, doc_id bigint, position int, text string")
-    held = materialize(lines.join(groups, "id"), "banded-lines")
-    members = held.groupBy("group", "id").agg(F.min("text").alias("text"))
-    classes = linked_components(members, PERCENT, character_sets)
-    places = found.where("other is null").select("line", "doc_id", "position").unionByName(
+    held = materialize(lines.join(groups.select("id").distinct(), "id"), "banded-lines")
+    members = held.groupBy("id").agg(F.min("text").alias("text")).join(groups, "id")
+    classes = linked_components(members.select("group", "id", "text"), PERCENT, character_sets)
+    places = found.where("group is null").select("line", "doc_id", "position").unionByName(
         held.select(F.col("id").alias("line"), "doc_id", "position")
     )
     places = places.distinct().join(classes, F.col("line") == F.col("node"), "left").select(
@@ -151,21 +148,27 @@ def _signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket: lines that share a band key, and the places of lines that repeat exactly."""
+    """Per bucket: groups of lines that share a band key, and the places of lines that repeat exactly."""
     for table in runs(batches, "bucket"):
         yield from _met(table)
 
 
 def _met(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    names = ["line", "other", "doc_id", "position"]
+    names = ["line", "group", "doc_id", "position"]
     keys, lines = column_values(table, "keys", np.uint32), column_values(table, "lines", np.int64)
     order = np.lexsort((lines, keys))
     keys, lines = keys[order], lines[order]
-    begin = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-    least = np.repeat(lines[begin], np.diff(np.append(begin, len(keys))))
-    pairs = np.unique(np.stack([lines, least])[:, lines != least], axis=1)
-    empty = pa.nulls(pairs.shape[1], pa.int64())
-    yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), empty, pa.nulls(len(empty), pa.int32())], names)
+    fresh = np.diff(keys.astype(np.int64), prepend=-1) != 0
+    once = fresh | (np.diff(lines, prepend=0) != 0)
+    fresh, lines = fresh[once], lines[once]
+    begin = np.flatnonzero(fresh)
+    many = np.diff(np.append(begin, len(lines)))
+    # A group is named by its members, so lines that meet in several bands are compared once.
+    named = np.add.reduceat(T.mix(lines.view(np.uint64)), begin) if len(begin) else lines.view(np.uint64)
+    groups = np.repeat(named.view(np.int64), many)
+    met = np.unique(np.stack([lines, groups])[:, np.repeat(many > 1, many)], axis=1)
+    empty = pa.nulls(met.shape[1], pa.int64())
+    yield pa.RecordBatch.from_arrays([*map(pa.array, met), empty, pa.nulls(len(empty), pa.int32())], names)
     lines, docs, positions = column_values(table, "places", np.int64), column_values(table, "docs", np.int64), column_values(table, "positions", np.int32)
     order = np.argsort(lines, kind="stable")
     ranked = lines[order]
