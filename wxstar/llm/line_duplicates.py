@@ -29,7 +29,6 @@ from wxstar.session import materialize
 SHINGLE_CHARACTERS = 5
 PERCENT = 80
 BANDS, ROWS = 19, 6
-MIN_BYTES = 40  # shorter lines are headings, dates and the like, and always stay
 
 _SLOTS = BANDS * ROWS
 _DONORS = np.random.Generator(np.random.PCG64(11)).integers(0, _SLOTS, (64, _SLOTS))
@@ -45,7 +44,7 @@ def character_sets(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray]:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with repeated lines taken out of ``text``, and n_removed_lines.
 
-    Lines are cut at line feeds; those under 40 bytes stay. A document may become empty but
+    Lines are cut at line feeds; those of white space only stay. A document may become empty but
     never goes. Null texts and rows without a doc_id stay as they are; rows that repeat a
     doc_id lose the same lines. All other columns are kept as they are.
     """
@@ -83,12 +82,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.select(*columns, count.alias("n_removed_lines"))
 
 
-def _long_lines(chunk: T.Chunk) -> tuple[T.Words, np.ndarray, np.ndarray]:
-    """Lines that are compared, their hashes, and their positions in their texts."""
+def _worded_lines(chunk: T.Chunk) -> tuple[T.Words, np.ndarray, np.ndarray]:
+    """Lines that hold a word, their hashes, and their positions in their texts."""
     lines = T.words(chunk, T.LINE_END)
-    long = lines.ends - lines.starts >= MIN_BYTES
-    hashes = lines.hashes()[long].view(np.int64)
-    lines = T.Words(lines.data, lines.starts[long], lines.ends[long], lines.row[long], lines.n_rows)
+    filled = np.concatenate([[0], np.cumsum(~T.WHITE_SPACE[lines.data])])
+    worded = filled[lines.ends] > filled[lines.starts]
+    hashes = lines.hashes()[worded].view(np.int64)
+    lines = T.Words(lines.data, lines.starts[worded], lines.ends[worded], lines.row[worded], lines.n_rows)
     breaks = np.flatnonzero(chunk.data == 10)
     before = np.searchsorted(breaks, chunk.offsets[lines.row])
     return lines, hashes, (np.searchsorted(breaks, lines.starts) - before).astype(np.int32)
@@ -99,7 +99,7 @@ def _signed(buckets: int) -> Callable:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in T.chunks(batches):
-            lines, hashes, position = _long_lines(chunk)
+            lines, hashes, position = _worded_lines(chunk)
             if not len(hashes):
                 continue
             ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[lines.row]
@@ -184,7 +184,7 @@ def _met(table: pa.Table) -> Iterator[pa.RecordBatch]:
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct compared lines of each chunk with their first place."""
     for chunk in T.chunks(batches):
-        lines, hashes, position = _long_lines(chunk)
+        lines, hashes, position = _worded_lines(chunk)
         known, first = np.unique(hashes, return_index=True)
         data, offsets = T.gathered(lines, first, chunk.data)
         text = pa.Array.from_buffers(
