@@ -3,7 +3,7 @@
 A template is the wording of a notice with optional regions in square brackets, replaceable
 ones as {n} (any words, up to n), and choices in parentheses. It is compiled into an
 automaton over words; a place in a text is accepted only if all mandatory wording stands there
-exactly. The automata start where a template's first word and second word stand, so most text is only hashed.
+exactly. The automata start where a template's first word stands, so most text is only hashed.
 
 Short phrases that name a license without being a notice are reported next to them.
 """
@@ -26,17 +26,64 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+_MIT = """
+    permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+    documentation files the (software|“software”) to deal in the software without restriction including without limitation the
+    rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit
+    persons to whom the software is furnished to do so subject to the following conditions
+    the above copyright notice and this permission notice [including the next paragraph] shall be included in all
+    copies or substantial portions of the software
+    the software is provided (as|“as) (is|is”) without warranty of any kind express or implied including but not limited to the
+    warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {12} be liable
+    for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or
+    in connection with the software or the use or other dealings in the software
+"""
+_BSD = """
+    redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met
+    {1} redistributions of source code must retain the above copyright notice this list of conditions and the
+    following disclaimer
+    {1} redistributions in binary form must reproduce the above copyright notice this list of conditions and the
+    following disclaimer in the documentation and or other materials provided with the distribution
+    [{1} neither the name of {12} nor the names of {6} contributors may be used to endorse or promote products derived
+    from this software without specific prior written permission]
+    this software is provided by {12} (as|“as) (is|is”) and any express or implied warranties including but not limited to the
+    implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be
+    liable for any direct indirect incidental special exemplary or consequential damages including but not limited to
+    procurement of substitute goods or services loss of use data or profits or business interruption however caused and
+    on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in
+    any way out of the use of this software even if advised of the possibility of such damage
+"""
+
+
+def _gnu(version: int) -> list[str]:
+    """A work placed under the GPL in one sentence, and the notices that its appendix and older files use."""
+    grant = "redistribute it and or modify it under the terms of"
+    publisher = "as published by the free software foundation"
+    return [
+        "licensed under the [terms of the] gnu general public license [as published by {6}] [either] "
+        f"version {version}",
+        f"{grant} the gnu general public license {publisher} [either] version {version}",
+        f"{grant} the gnu general public license version {version} {publisher}",
+        f"{grant} version {version} of the gnu general public license {publisher}",
+    ]
+
+
+def _creative_commons(short: str, long: str) -> list[str]:
+    return [f"cc {short} 4 0", f"licensed under (a|the) [terms of the] creative commons {long} 4 0"]
+
+
 TEMPLATES = {
-    "apache-2.0": "licensed under the [terms of the] apache license [of {3}] version 2 [0]",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-4.0": "cc by 4 0",
-    "cc-by-nc-4.0": "cc by nc 4 0",
-    "cc-by-sa-4.0": "cc by sa 4 0",
-    "gpl-2.0": "licensed under the [terms of the] gnu general public license [as published by {6}] [either] version 2",
-    "gpl-3.0": "licensed under the [terms of the] gnu general public license [as published by {6}] [either] version 3",
-    "mit-notice": "(released|licensed|distributed|available) under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mpl-2.0": "subject to the terms of the mozilla public license v [ersion] 2 0",
+    "apache-2.0": ["licensed under the [terms of the] apache license [of {3}] version 2 [0]"],
+    "bsd": [_BSD],
+    "cc-by-4.0": _creative_commons("by", "attribution"),
+    "cc-by-nc-4.0": _creative_commons("by nc", "attribution noncommercial"),
+    "cc-by-sa-4.0": _creative_commons("by sa", "attribution sharealike"),
+    "gpl-2.0": _gnu(2),
+    "gpl-3.0": _gnu(3),
+    "mit-notice": ["(released|licensed|distributed|available) under the [terms of the] mit license"],
+    "mit-text": [_MIT],
+    "mpl-2.0": ["subject to the terms of the mozilla public license (v|version) 2 0"],
 }
 BETWEEN = T.separators((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 
@@ -103,7 +150,7 @@ class Automaton:
         return min(reached, self.mandatory[-1] - 1) / self.mandatory[-1]
 
 
-def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def license_scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): phrases found, labels, and a score.
 
     base_labels come from the phrases, labels also from the templates; the score is the largest
@@ -113,16 +160,19 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Data
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = {label: Automaton(t) for label, t in templates.items()}
-        starts = {label: np.array(sorted(a.edges[0][0][0]), np.uint64) for label, a in automata.items()}
+        automata = [(label, Automaton(t)) for label, several in templates.items() for t in several]
+        starts: dict[int, list[tuple[str, Automaton]]] = {}
+        for label, automaton in automata:
+            for word in automaton.edges[0][0][0]:
+                starts.setdefault(word, []).append((label, automaton))
         phrases = [([T.hash_of(w.encode()) for w in p.split()], label) for p, label in PHRASES.items()]
         for chunk in T.chunks(batches):
-            yield _scanned(chunk, phrases, automata, starts)
+            yield _scanned(chunk, phrases, starts)
 
     return rows.mapInArrow(run, _SCHEMA)
 
 
-def _scanned(chunk: T.Chunk, phrases: list, automata: dict, starts: dict) -> pa.RecordBatch:
+def _scanned(chunk: T.Chunk, phrases: list, starts: dict) -> pa.RecordBatch:
     w = T.words(chunk, BETWEEN)
     h, first, n = w.hashes(), w.first(), w.n_rows
     named: list[set[str]] = [set() for _ in range(n)]
@@ -135,9 +185,9 @@ def _scanned(chunk: T.Chunk, phrases: list, automata: dict, starts: dict) -> pa.
         found.append(at)
         for row in np.unique(w.row[at]):
             named[row].add(label)
-    for label, automaton in automata.items():
-        for at in np.flatnonzero(np.isin(h, starts[label])):
-            row = w.row[at]
+    for at in np.flatnonzero(np.isin(h, np.array(sorted(starts), np.uint64))):
+        row = w.row[at]
+        for label, automaton in starts[int(h[at])]:
             share = automaton.read(map(int, h[at : first[row + 1]]))
             # One word of a notice says nothing.
             if share * automaton.mandatory[-1] > 1:
