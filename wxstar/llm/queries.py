@@ -7,7 +7,9 @@ benchmark.parquet, and runs its operator with production settings over all rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxstar.llm import bpe
 from wxstar.llm.fertility import quality_report, vocabulary
 from wxstar.llm.leaks import leaks
 from wxstar.llm.licenses import license_scan
@@ -76,3 +78,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, by format and by learned context."""
     return personal_data(documents(spark, folder))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's BPE tokens, and the digest of the text they decode to."""
+    tokenizer = bpe.tokenizer_file()
+    tokens = bpe.decoded(bpe.encoded(documents(spark, folder), tokenizer), tokenizer)
+    return tokens.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
