@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxstar.llm import bpe
+from wxstar.llm.collocations import collocations
 from wxstar.llm.fertility import quality_report, vocabulary
 from wxstar.llm.leaks import leaks
 from wxstar.llm.licenses import license_scan
@@ -90,3 +91,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(documents(spark, folder))
