@@ -50,7 +50,7 @@ def made(seed, n=300):
 
 @pytest.mark.parametrize("sampled,top", [(8, 2000), (200, 7)])
 def test_equals_counting_every_phrase(spark, monkeypatch, sampled, top):
-    # With one document in 200 the sample misses most phrases, and later passes must find them.
+    # With one document in 200 the sample misses most phrases, and the second pass must find them.
     monkeypatch.setattr(C, "SAMPLED", sampled)
     rows = made(5)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").repartition(3)

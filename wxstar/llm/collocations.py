@@ -2,9 +2,10 @@
 
 Frequent phrases are found by Toivonen's method. A sample proposes phrases; one pass over all
 texts counts these together with their negative border, the phrases that are no proposal
-themselves while both their shorter parts are. If a phrase of the border turns out to be
-frequent, longer ones may have been left out, so another pass counts what the new finds add to
-the border, until a pass finds nothing outside. All counts are exact, whatever the sample held.
+themselves while both their shorter parts are. A frequent phrase that this pass leaves out
+contains one that failed: a phrase of the border that turned out to be frequent. So a second
+pass, made only after failures, counts every phrase around them, and nothing frequent is left.
+All counts are exact, whatever the sample held.
 
 Proposals reach the tasks as a bit table of fixed size that is indexed by phrase hash. Phrases that
 share a bit with a proposal are counted as well, so a full table costs time and never a phrase.
@@ -72,22 +73,29 @@ class _Phrases:
             self.fits.append(piece[:reach] == piece[k - 1 :][:reach])
 
 
-def _counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.ndarray | None) -> DataFrame:
-    """Exact counts of phrases: all when ``known`` is None, else those with both parts in it.
+def _counted(
+    docs: DataFrame, longest: int, known: np.ndarray | None = None, failed: np.ndarray | None = None
+) -> DataFrame:
+    """Exact counts of phrases: all, or those with both shorter parts in ``known``.
 
-    Phrases whose parts were in ``before`` have been counted and are left out. Words and, as
-    the phrase of no words, all words of a language are counted when there is no ``before``.
+    With ``failed``, the phrases around those in it that the count before left out. Otherwise
+    words and, as the phrase of no words, all words of a language are counted too.
     """
 
     def chosen(p: _Phrases) -> Iterator[np.ndarray]:
-        if before is None:
+        if failed is None:
             yield p.hashes[1]
+        around = np.zeros(len(p.fits[1]), bool)
         for k in range(2, longest + 1):
-            fits, parts = p.fits[k], p.hashes[k - 1]
-            for table, wanted in ((known, True), (before, False)):
-                if table is not None and len(fits):
-                    inside = _has(table, parts)
-                    fits = fits & ((inside[:-1] & inside[1:]) == wanted)
+            parts, fits = p.hashes[k - 1], p.fits[k]
+            if known is not None and len(fits):
+                inside = _has(known, parts)
+                border = inside[:-1] & inside[1:]
+                if failed is not None:
+                    around = around | _has(failed, parts)
+                    around = around[:-1] | around[1:]
+                    border = around & ~border
+                fits = fits & border
             yield p.hashes[k][fits]
 
     def batch(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -97,7 +105,7 @@ def _counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np
         held: list[np.ndarray] = []
         for chunk in T.chunks(batches):
             p = _Phrases(chunk, longest)
-            if before is None:
+            if failed is None:
                 seeds, which = np.unique(p.seeds, return_inverse=True)
                 yield batch(T.mix(seeds), np.bincount(which, p.words.counts(), len(seeds)))
             held += chosen(p)
@@ -113,21 +121,16 @@ def _counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np
 def _frequent(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, np.ndarray]:
     """Hashes and exact counts of all phrases that occur ``least`` times or more, and their bit table."""
     sample = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(SAMPLED)) == 0)
-    proposed = _counted(sample, longest, None, None).where(F.col("n") * SAMPLED * CAUTION >= least)
-    known, before, found = _table(proposed), None, []
-    frequent = np.zeros_like(known)
-    while True:
-        passed = _counted(docs, longest, known, before).where(F.col("n") >= least)
-        found.append(materialize(passed, "frequent-phrases"))
-        new = _table(found[-1])
-        frequent |= new
-        if not (new & ~known).any():
-            break
-        known, before = known | new, known
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out, frequent
+    proposed = _counted(sample, longest).where(F.col("n") * SAMPLED * CAUTION >= least)
+    known = _table(proposed)
+    found = materialize(_counted(docs, longest, known).where(F.col("n") >= least), "frequent-phrases")
+    frequent = _table(found)
+    failed = frequent & ~known
+    if failed.any():
+        more = _counted(docs, longest, known, failed).where(F.col("n") >= least)
+        found = materialize(found.unionByName(more), "frequent-phrases")
+        frequent = _table(found)
+    return found, frequent
 
 
 def _spelled(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
