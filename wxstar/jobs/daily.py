@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wxstar import session
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import label_versions, quality
-from wxstar.plans import analytics, batch, growing
+from wxstar.plans import analytics, batch, growing, kept_reports
 from wxstar.plans import star as star_plan
 from wxstar.sinks import snapshot
 from wxstar.sources.tables import read_daily_raw, table_path
@@ -112,6 +112,11 @@ def star_append_load(spark: SparkSession, folder: str) -> DataFrame:
     return growing.load_by_year(_raw(spark, folder), session.work_path(spark, "star_growing", folder))
 
 
+def star_reports_per_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rainfall by month and temperature by weekday after each yearly load, updated by what it changed."""
+    return kept_reports.load_by_year(_raw(spark, folder), session.work_path(spark, "kept_reports", folder))
+
+
 def star_target(spark: SparkSession, folder: str) -> str:
     """The folder below the shared checkpoint folder where this landing's star is published."""
     return session.work_path(spark, "star_daily", folder)

@@ -343,3 +343,20 @@ JOIN labels l ON l.location_name IS NOT DISTINCT FROM f.location_name
   AND l.latitude IS NOT DISTINCT FROM f.latitude
   AND l.longitude IS NOT DISTINCT FROM f.longitude
   AND l.timezone IS NOT DISTINCT FROM f.timezone"""
+
+STAR_REPORTS_PER_LOAD = f"""
+WITH {CLEAN_CTES},
+landed AS (SELECT *, CAST(year(landed_at AT TIME ZONE 'UTC') AS INTEGER) AS y FROM usable),
+loads AS (SELECT DISTINCT CAST(year(landed_at AT TIME ZONE 'UTC') AS INTEGER) AS load_year FROM daily_raw),
+known AS (
+  SELECT load_year, landed.*, row_number() OVER (
+    PARTITION BY load_year, location_id, date ORDER BY fetched_at DESC, fetch_seq DESC, arrival_seq) AS rn
+  FROM loads JOIN landed ON y <= load_year
+),
+lines AS (
+  SELECT *, 'month' AS report, year(date) * 100 + month(date) AS period FROM known WHERE rn = 1
+  UNION ALL SELECT *, 'weekday', isodow(date) FROM known WHERE rn = 1
+)
+SELECT load_year, report, CAST(period AS INTEGER) AS period, count(*) AS n_days, avg(rain_sum) AS avg_rain,
+  avg(temperature_2m_max) AS avg_temp_max, avg(temperature_2m_min) AS avg_temp_min
+FROM lines GROUP BY load_year, report, period"""

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxstar import schemas, session
-from wxstar.functions import text
-from wxstar.operators import spatial
+from wxstar.functions import instants, text
+from wxstar.operators import backfill, spatial
+from wxstar.operators import clean as clean_ops
 from wxstar.sinks import landing
 from wxstar.sources import fetch
-from wxstar.sources.tables import read_locations, table_path
+from wxstar.sources import payloads as gate
+from wxstar.sources.tables import read_daily_raw, read_locations, read_payloads, table_path
 
 # The forecast service is configuration: ``spark.wxstar.forecastUrl``. Without it the
 # job calls a reserved, never-resolving host and lands one transport error per place,
@@ -36,6 +38,20 @@ def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return fetch.build_requests(_locations(spark, folder))
 
 
+def backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Date ranges that each fetchable place still lacks, from its creation to the latest fetch."""
+    raw = read_daily_raw(spark, table_path(folder, "daily_raw"))
+    payloads = read_payloads(spark, table_path(folder, "payloads"))
+    fetched = raw.select("fetched_at").unionByName(payloads.select("fetched_at"))
+    until = fetched.agg(F.max(instants.utc_date(F.col("fetched_at")))).first()[0]
+    days = gate.explode_days(gate.classify(payloads)).select("location_id", "date")
+    covered = clean_ops.usable_rows(raw).select("location_id", "date").unionByName(days)
+    places = fetch.fetchable(_locations(spark, folder)).select(
+        "location_id", "latitude", "longitude", instants.utc_date(F.col("created_at")).alias("first_day")
+    )
+    return backfill.missing_ranges(places, covered, until)
+
+
 def fetch_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches every place and adds the responses to the landing table; returns this run's rows."""
     url = spark.conf.get(FORECAST_URL_KEY, OFFLINE_SERVICE_URL)

@@ -5,7 +5,8 @@ them a plain statement of the result; the Spark jobs avoid that with a grid
 join. See :mod:`wxstar.jobs.daily_sql` for how the tests use these statements.
 """
 
-from wxstar.jobs.daily_sql import NAME_KEY
+from wxstar.jobs.daily_sql import CLEAN_CTES, NAME_KEY
+from wxstar.jobs.payloads_sql import DAYS_CTES
 
 _VALID = """latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude)
   AND NOT isnan(longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"""
@@ -95,3 +96,23 @@ component AS (SELECT src AS location_id, min(dst) AS component_id FROM reach GRO
 SELECT location_id, component_id,
   count(*) OVER (PARTITION BY component_id) AS component_size
 FROM component"""
+
+BACKFILL_REQUESTS = f"""
+WITH {CLEAN_CTES},{DAYS_CTES.strip()},
+have AS (SELECT location_id, date FROM usable UNION SELECT location_id, date FROM days),
+latest AS (
+  SELECT CAST(max(f) AT TIME ZONE 'UTC' AS DATE) AS until
+  FROM (SELECT fetched_at AS f FROM payloads UNION ALL SELECT fetched_at FROM daily_raw)
+),
+needed AS (
+  SELECT location_id, latitude, longitude,
+    CAST(unnest(generate_series(CAST(created_at AT TIME ZONE 'UTC' AS DATE), until, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM locations, latest WHERE {_VALID}
+),
+lacking AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY date) AS INTEGER) AS run
+  FROM needed ANTI JOIN have USING (location_id, date)
+)
+SELECT location_id, latitude, longitude, min(date) AS start_date, max(date) AS end_date,
+  CAST(count(*) AS INTEGER) AS n_days
+FROM lacking GROUP BY location_id, latitude, longitude, run"""

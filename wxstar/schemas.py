@@ -125,6 +125,28 @@ LOCATIONS = T.StructType(
     ]
 )
 
+STATION_REPORTS = T.StructType(
+    [
+        T.StructField("report_seq", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("observed_on", T.DateType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("temperature_max", T.DoubleType()),
+        T.StructField("temperature_min", T.DoubleType()),
+        T.StructField("precipitation", T.DoubleType()),
+    ]
+)
+
+THERMOMETER_PAIRS = T.StructType(
+    [
+        T.StructField("pair_seq", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("measured_on", T.DateType()),
+        T.StructField("main_max", T.DoubleType()),
+        T.StructField("backup_max", T.DoubleType()),
+    ]
+)
+
 # Day rows of accepted responses (and of the typed staging datasets).
 PAYLOAD_DAYS = T.StructType(
     [
