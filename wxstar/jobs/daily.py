@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wxstar import session
 from wxstar.operators import clean as clean_ops
 from wxstar.operators import label_versions, quality
-from wxstar.plans import analytics, batch, growing, kept_reports
+from wxstar.plans import analytics, batch, growing, kept_reports, seasonal_limits
 from wxstar.plans import star as star_plan
 from wxstar.sinks import snapshot
 from wxstar.sources.tables import read_daily_raw, table_path
@@ -67,6 +67,11 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.data_quality_profile(_raw(spark, folder))
 
 
+def seasonal_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place and calendar month, the usual range of daily maxima and how many lie outside it."""
+    return seasonal_limits.range_check(_clean(spark, folder), session.work_path(spark, "seasonal_limits", folder))
+
+
 def location_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per place id, how many distinct location labels and names its fetches used."""
     return quality.location_label_variants(_clean(spark, folder))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wxstar import session
 from wxstar.operators import clean as clean_ops
-from wxstar.operators import forecast, monitoring, runs
+from wxstar.operators import forecast, monitoring, runs, trends
 from wxstar.operators import history as hist
 from wxstar.operators import history_merge
 from wxstar.plans import climate, clustering, models
@@ -256,3 +256,8 @@ def growing_degree_days_yearly(spark: SparkSession, folder: str) -> DataFrame:
 def uv_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days with a UV index of 8 or more per place and month, for public-health reports."""
     return climate.uv_extreme_days(_history(spark, folder))
+
+
+def temperature_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place, how fast daily maxima rise or fall over the years, and how likely chance alone does that."""
+    return trends.trends(trends.monthly_means(_history(spark, folder), "temperature_2m_max"))

@@ -5,6 +5,7 @@ how the tests use these statements.
 """
 
 from wxstar import schemas
+from wxstar.functions.statistics import ERF_T, ERF_TERMS
 from wxstar.jobs.daily_sql import CLEAN_CTES, CONDITION_CASE, HISTORY_CTES
 from wxstar.jobs.payloads_sql import DAYS_CTES
 
@@ -430,3 +431,30 @@ ranked AS (
 )
 SELECT location_id, date, source, CASE WHEN mixed THEN 2 ELSE 1 END AS n_sources, fetched_at, {_VALUES}
 FROM ranked WHERE rn = 1"""
+
+_T = f"(1 / (1 + {ERF_T} * z / sqrt(2)))"
+_ERF = " + ".join(f"{term} * pow({_T}, {i})" for i, term in enumerate(ERF_TERMS, 1))
+TEMPERATURE_TRENDS = f"""
+WITH {HISTORY_CTES},
+vals AS (
+  SELECT location_id, year(date) AS y, month(date) AS m,
+    round(CAST(sum(CAST(temperature_2m_max AS DECIMAL(38, 15))) AS DOUBLE) / count(*), 6) AS v
+  FROM history WHERE temperature_2m_max IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+  SELECT a.location_id, count(*) AS n_pairs, median((b.v - a.v) / (b.y - a.y)) AS slope,
+    CAST(sum(sign(b.v - a.v)) AS BIGINT) AS s
+  FROM vals a JOIN vals b ON a.location_id = b.location_id AND a.m = b.m AND a.y < b.y GROUP BY 1
+),
+ties AS (SELECT location_id, m, v, count(*) AS t FROM vals GROUP BY ALL),
+months AS (
+  SELECT location_id, m, sum(t) AS n, sum(t * (t - 1) * (2 * t + 5)) AS tied FROM ties GROUP BY ALL
+),
+spread AS (
+  SELECT location_id, CAST(sum(n) AS BIGINT) AS n_values, sum(n * (n - 1) * (2 * n + 5) - tied) / 18 AS variance
+  FROM months GROUP BY 1
+),
+scored AS (SELECT *, (abs(s) - 1) / sqrt(variance) AS z FROM pairs JOIN spread USING (location_id))
+SELECT location_id, n_values, n_pairs, slope, s,
+  CASE WHEN s = 0 THEN 1.0 ELSE ({_ERF}) * exp(-z * z / 2) END AS p_value
+FROM scored"""
