@@ -27,7 +27,7 @@ time.tzset()
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["locations", "payloads", "daily_raw", "station_reports"]
+TABLES = ["locations", "payloads", "daily_raw", "station_reports", "archived_responses"]
 
 
 def landing(name: str) -> str:

@@ -21,3 +21,12 @@ SELECT f.arrival_seq, r.report_seq, f.location_id, f.date, f.lead,
 FROM forecasts f JOIN station_reports r ON r.location_id = f.location_id AND r.observed_on = f.date
   AND r.reported_at BETWEEN f.landed_at - INTERVAL 60 DAY AND f.landed_at + INTERVAL 60 DAY
 WHERE f.lead BETWEEN 0 AND 6 AND NOT isnan(r.temperature_max)"""
+
+STREAM_OUTAGE_ALARMS = """
+WITH signs AS (
+  SELECT location_id, reported_at, lead(reported_at) OVER (PARTITION BY location_id ORDER BY reported_at) AS next,
+    max(reported_at) OVER () AS latest
+  FROM station_reports
+)
+SELECT location_id, reported_at AS last_report_at, reported_at + INTERVAL 72 HOUR AS alarm_at, next AS resumed_at
+FROM signs WHERE coalesce(next, latest) - reported_at > INTERVAL 72 HOUR"""

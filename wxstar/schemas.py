@@ -147,6 +147,15 @@ THERMOMETER_PAIRS = T.StructType(
     ]
 )
 
+ARCHIVED_RESPONSES = T.StructType(
+    [
+        T.StructField("archive_seq", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # Day rows of accepted responses (and of the typed staging datasets).
 PAYLOAD_DAYS = T.StructType(
     [
