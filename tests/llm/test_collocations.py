@@ -48,7 +48,7 @@ def made(seed, n=300):
     return [(i, t, rng.choice(["en", "en", "de", None, "und"])) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("sampled,top", [(8, 2000), (200, 7)])
+@pytest.mark.parametrize("sampled,top", [(16, 2000), (200, 7)])
 def test_equals_counting_every_phrase(spark, monkeypatch, sampled, top):
     # With one document in 200 the sample misses most phrases, and the second pass must find them.
     monkeypatch.setattr(C, "SAMPLED", sampled)
@@ -66,6 +66,15 @@ def test_a_full_table_of_proposals_loses_nothing(spark, monkeypatch):
     assert sorted(map(tuple, C.collocations(docs, 4, 10, 50).collect())) == expected(rows, 4, 10, 50)
 
 
+def test_phrases_that_no_task_picked_are_spelled_later(spark, monkeypatch):
+    levels = C._levels
+    # As if every phrase were so frequent that hardly an occurrence is picked.
+    monkeypatch.setattr(C, "_levels", lambda counts: levels(counts) * np.uint8(8))
+    rows = made(7, 60)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(map(tuple, C.collocations(docs, 4, 10, 50).collect())) == expected(rows, 4, 10, 50)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd(spark)
     rows = [(doc_id, text, lang) for doc_id, text, _, lang in ODD_ROWS]

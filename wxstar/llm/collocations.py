@@ -9,12 +9,15 @@ All counts are exact, whatever the sample held.
 
 Proposals reach the tasks as a bit table of fixed size that is indexed by phrase hash. Phrases that
 share a bit with a proposal are counted as well, so a full table costs time and never a phrase.
-Phrases are told apart by 64-bit hashes until the frequent ones are spelled out.
+Phrases are told apart by 64-bit hashes until the frequent ones are spelled out. For that, a task picks
+occurrences at random, the more rarely the more frequent a phrase is, so each comes up about three
+times in the whole corpus. Phrases that never came up are looked for again, more closely.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +27,14 @@ from pyspark.sql import functions as F
 from wxstar.llm import text as T
 from wxstar.session import materialize
 
-SAMPLED = 8
+SAMPLED = 16
 """One document in so many is part of the sample."""
 CAUTION = 2
 """The sample proposes phrases from this fraction of the expected count on, so few are missed."""
 TABLE_BITS = 26
 """The proposals' table has 2^26 bits: 8 MB."""
+LEVEL_BITS = 21
+"""The table of how frequent phrases are has 2^21 bytes."""
 HELD = 1 << 22
 """Phrases that a task holds before it counts and hands them on."""
 
@@ -57,19 +62,31 @@ def _table(hashes: DataFrame) -> np.ndarray:
     return table
 
 
+def _levels(counts: DataFrame) -> np.ndarray:
+    """By phrase hash, 2 to this power is the lowest count of the phrases there; 0 where none is."""
+    slot = F.shiftrightunsigned("phrase", 64 - LEVEL_BITS).cast("int").alias("slot")
+    rows = counts.groupBy(slot).agg(F.min(F.greatest(F.floor(F.log2("n")), F.lit(1))).cast("byte").alias("level")).toArrow()
+    levels = np.zeros(1 << LEVEL_BITS, np.uint8)
+    levels[rows["slot"].to_numpy()] = rows["level"].to_numpy()
+    return levels
+
+
 class _Phrases:
-    """Hashes of all phrases of a chunk by their number of words; ``fits`` tells which lie in one piece."""
+    """Hashes of all phrases of a chunk by their number of words; ``fits`` tells which lie in one piece.
+
+    Hashes of two words and more are odd numbers, the others even ones.
+    """
 
     def __init__(self, chunk: T.Chunk, longest: int):
         self.words = w = T.words(chunk, BETWEEN)
         self.seeds = chunk.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
         piece = np.cumsum(PIECE_ENDS[w.data])[w.starts] + w.row if len(w.row) else w.row
         h, total, n = w.hashes(), self.seeds[w.row], len(w.row)
-        self.hashes, self.fits = [T.mix(total)], [np.ones(n, bool)]
+        self.hashes, self.fits = [T.mix(total) & ~np.uint64(1)], [np.ones(n, bool)]
         for k in range(1, longest + 1):
             reach = max(n - k + 1, 0)
             total = total[:reach] + h[k - 1 :][:reach] * _PLACES[k]
-            self.hashes.append(T.mix(total))
+            self.hashes.append(T.mix(total) | np.uint64(1) if k > 1 else T.mix(total) & ~np.uint64(1))
             self.fits.append(piece[:reach] == piece[k - 1 :][:reach])
 
 
@@ -107,7 +124,7 @@ def _counted(
             p = _Phrases(chunk, longest)
             if failed is None:
                 seeds, which = np.unique(p.seeds, return_inverse=True)
-                yield batch(T.mix(seeds), np.bincount(which, p.words.counts(), len(seeds)))
+                yield batch(T.mix(seeds) & ~np.uint64(1), np.bincount(which, p.words.counts(), len(seeds)))
             held += chosen(p)
             if sum(map(len, held)) >= HELD:
                 yield batch(*np.unique(np.concatenate(held), return_counts=True))
@@ -118,32 +135,38 @@ def _counted(
     return docs.mapInArrow(run, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n"))
 
 
-def _frequent(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, np.ndarray]:
-    """Hashes and exact counts of all phrases that occur ``least`` times or more, and their bit table."""
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(SAMPLED)) == 0)
+def _frequent(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Hashes and exact counts of all phrases that occur ``least`` times or more."""
+    sample = docs.where(F.pmod("key", F.lit(SAMPLED)) == 0)
     proposed = _counted(sample, longest).where(F.col("n") * SAMPLED * CAUTION >= least)
     known = _table(proposed)
     found = materialize(_counted(docs, longest, known).where(F.col("n") >= least), "frequent-phrases")
-    frequent = _table(found)
-    failed = frequent & ~known
+    failed = _table(found) & ~known
     if failed.any():
         more = _counted(docs, longest, known, failed).where(F.col("n") >= least)
         found = materialize(found.unionByName(more), "frequent-phrases")
-        frequent = _table(found)
-    return found, frequent
+    return found
 
 
-def _spelled(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
-    """Once per task: every phrase in ``frequent`` with its language, words, and the hashes of its two parts at each cut."""
+def _spelled(docs: DataFrame, longest: int, levels: np.ndarray, picks: int) -> DataFrame:
+    """Phrases in ``levels`` with their language, words, and the hashes of the two parts at each cut.
+
+    Of each phrase 2^picks to twice as many occurrences are taken on average, or all there are.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for chunk in T.chunks(batches):
             p = _Phrases(chunk, longest)
             data, lang = p.words.data.tobytes(), chunk.column("lang")
+            key = chunk.column("key").to_numpy(zero_copy_only=False).view(np.uint64)
+            place = T.mix(key[p.words.row] + (np.arange(len(p.words.row)) - p.words.first()[p.words.row]).view(np.uint64))
             for k in range(2, longest + 1):
                 at = np.flatnonzero(p.fits[k])
-                at = at[_has(frequent, p.hashes[k][at])]
+                level = levels[p.hashes[k][at] >> np.uint64(64 - LEVEL_BITS)]
+                at, level = at[level > 0], level[level > 0]
+                chance = np.uint64(1 << 63) >> (np.maximum(level, picks) - picks).astype(np.uint64)
+                at = at[T.mix(p.hashes[k][at] ^ place[at]) >> np.uint64(1) < chance]
                 hashes, first = np.unique(p.hashes[k][at], return_index=True)
                 fresh = ~np.isin(hashes, seen)
                 hashes, at = hashes[fresh], at[first[fresh]]
@@ -171,6 +194,18 @@ def _spelled(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
     return rows.groupBy("phrase").agg(*(F.min(c).alias(c) for c in ("lang", "words", "whole", "left", "right")))
 
 
+def _phrases(docs: DataFrame, longest: int, counts: DataFrame) -> DataFrame:
+    """All phrases of two words and more in ``counts``, spelled out, with their count ``a``."""
+    rest, found = counts.where("phrase & 1 = 1"), []
+    for picks in (1, 4, 64):
+        spelled = _spelled(docs, longest, _levels(rest), picks)
+        found.append(materialize(spelled.join(rest.withColumnRenamed("n", "a"), "phrase"), "phrases"))
+        rest = rest.join(found[-1], "phrase", "left_anti")
+        if rest.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
+
+
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` collocations of every language: lang, rank, phrase, a, l, r, n, score.
 
@@ -185,10 +220,10 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs = docs.select(
-        F.col("doc_id").cast("string"), F.col("text").cast("string"), lang.alias("lang"), F.xxhash64(lang).alias("seed")
+        F.xxhash64("doc_id").alias("key"), F.col("text").cast("string"), lang.alias("lang"), F.xxhash64(lang).alias("seed")
     )
-    counts, table = _frequent(docs, longest, least)
-    phrases = materialize(_spelled(docs, longest, table).join(counts.withColumnRenamed("n", "a"), "phrase"), "phrases")
+    counts = _frequent(docs, longest, least)
+    phrases = _phrases(docs, longest, counts)
 
     def count_of(part: str, name: str) -> DataFrame:
         return counts.select(F.col("phrase").alias(part), F.col("n").alias(name))
