@@ -136,14 +136,15 @@ def _signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     least = np.full((rows, _SLOTS), np.iinfo(np.uint64).max, np.uint64)
     at = np.repeat(np.arange(rows) * _SLOTS, np.diff(offsets)) + slot.astype(np.int64)
     np.minimum.at(least.reshape(-1), at, shingles)
-    empty = least == np.iinfo(np.uint64).max
     filled = least.copy()
+    row, column = np.nonzero(least == np.iinfo(np.uint64).max)
     for donor in _DONORS:
-        row, column = np.nonzero(empty)
         if not len(row):
             break
-        filled[row, column] = least[row, donor[column]]
-        empty = filled == np.iinfo(np.uint64).max
+        given = least[row, donor[column]]
+        filled[row, column] = given
+        still = given == np.iinfo(np.uint64).max
+        row, column = row[still], column[still]
     return filled
 
 

@@ -155,10 +155,19 @@ def exact_classes(
             a, b = root(i), root(int(other))
             parent[max(a, b)] = min(a, b)
 
-    # Postings hold rows of one key only, so all groups can be settled in one sweep.
-    free, pivot = size > 0, np.zeros(n, bool)
+    # Every row against the first of its key, all at once: that row leads the postings it is in.
+    start = np.flatnonzero(np.append(np.ones(min(n, 1), bool), key[1:] != key[:-1]))
+    members = np.diff(np.append(start, n))
+    head = np.repeat(start, members)
+    with_head = np.bincount(row[owner[begin][posting] == head[row]], minlength=n) if n else size
+    linked = (with_head > 0) & (100 * with_head >= percent * (size + size[head] - with_head))
+    parent[linked] = head[linked]
+    settled = np.repeat((np.add.reduceat(linked, start) == members) | (members < 3), members) if n else linked
+
+    # Postings hold rows of one key only, so all other groups can be settled in one sweep.
+    free, pivot = (size > 0) & ~settled, np.zeros(n, bool)
     clusters, near = {}, []
-    for i in range(n):
+    for i in map(int, np.flatnonzero(free)):
         if free[i]:
             other, shared, united = similar(i)
             linked = other[100 * shared >= percent * united]

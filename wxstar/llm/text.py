@@ -170,11 +170,25 @@ def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct(row: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct values per row, as (row offsets, values); ``row`` must be ascending."""
-    bounds = np.searchsorted(row, np.arange(n_rows + 1))
-    parts = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-    return offsets, np.concatenate(parts) if parts else values[:0]
+    """Sorted distinct values per row, as (row offsets, values); ``row`` must be ascending.
+
+    Rows of about equal length are sorted together, as one matrix filled up with the largest value.
+    """
+    sizes = np.bincount(row, minlength=n_rows)
+    starts, ranked, width = np.cumsum(sizes) - sizes, values.copy(), 2
+    while width < 2 * sizes.max(initial=0):
+        rows = np.flatnonzero((sizes > width // 2) & (sizes <= width))
+        if len(rows):
+            inside = np.arange(width) < sizes[rows, None]
+            at = (starts[rows, None] + np.arange(width))[inside]
+            table = np.full(inside.shape, np.iinfo(values.dtype).max, values.dtype)
+            table[inside] = values[at]
+            table.sort(1)
+            ranked[at] = table[inside]
+        width *= 2
+    fresh = np.ones(len(ranked), bool)
+    fresh[1:] = (ranked[1:] != ranked[:-1]) | (row[1:] != row[:-1])
+    return np.concatenate([[0], np.cumsum(np.bincount(row[fresh], minlength=n_rows))]).astype(np.int64), ranked[fresh]
 
 
 def characters(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
