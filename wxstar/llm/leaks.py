@@ -25,7 +25,8 @@ from wxstar.llm import text as T
 PIECE = 100
 GRAM = 10
 EDITS = 7  # of a whole piece; shorter items have their share
-SHORTEST = 40  # items with fewer letters and digits match by chance and are not searched
+STRIDE = 25  # pieces start so often that every run of PIECE + STRIDE letters of an item holds one
+SHORTEST = 40  # shorter items would match by chance with edits: only exact copies count
 BLOCK_BYTES = 8 << 20
 _SLOTS = 22  # bits of the first, coarse lookup
 
@@ -50,7 +51,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, start_byte, end_byte, edits), one per document and leaked item.
 
     The span covers all matching pieces of the item in the document's UTF-8 text; edits are
-    the fewest of any piece. Null and empty texts match nothing; repeated rows repeat
+    the fewest of any piece. Items of fewer than GRAM letters and digits match nothing. Null and empty texts match nothing; repeated rows repeat
     their leaks; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -123,8 +124,8 @@ def _index(items: pa.Table) -> Pieces:
             data, _, offsets = _reduced(chunk)
             ids = chunk.column("item_id").to_pylist()
             for item, low, high in zip(ids, offsets[:-1], offsets[1:]):
-                if high - low >= SHORTEST:
-                    starts = {*range(low, max(high - PIECE, low) + 1, PIECE // 2), max(high - PIECE, low)}
+                if high - low >= GRAM:
+                    starts = {*range(low, max(high - PIECE, low) + 1, STRIDE), max(high - PIECE, low)}
                     texts += [data[s : min(s + PIECE, high)] for s in sorted(starts)]
                     owner += [-1 if item is None else item] * len(starts)
     each = [_grams(t) for t in texts]
@@ -140,7 +141,7 @@ def _index(items: pa.Table) -> Pieces:
 
 
 def _budget(size: np.ndarray) -> np.ndarray:
-    return EDITS * size // PIECE
+    return np.where(size < SHORTEST, 0, EDITS * size // PIECE)
 
 
 def _matches(chunk: T.Chunk, index: Pieces) -> tuple[np.ndarray, ...]:
