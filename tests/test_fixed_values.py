@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,7 +158,6 @@ def test_rain_probability_equals_the_model(spark):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     raw = spark.read.parquet(f"{landing('sf0.001')}/daily_raw.parquet")
     days = models.rain_examples(clean_ops.usable_rows(raw))
@@ -167,5 +167,10 @@ def test_rain_probability_equals_the_model(spark):
         LogisticRegression(regParam=0.001, labelCol="label"),
     ]
     model = Pipeline(stages=stages).fit(days)
-    both = model.transform(days).select(models.rain_probability(model), vector_to_array("probability")[1])
-    assert all(a == pytest.approx(b) for a, b in both.collect())
+    _, scaler, logistic = model.stages
+    rows = days.select(models.rain_probability(model), *models.RAIN_FEATURES).collect()
+    assert len(rows) > 100
+    for probability, *values in rows:
+        scaled = [(v - m) / d for v, m, d in zip(values, scaler.mean, scaler.std)]
+        margin = sum(c * x for c, x in zip(logistic.coefficients, scaled)) + logistic.intercept
+        assert probability == pytest.approx(1 / (1 + math.exp(-margin)))

@@ -66,6 +66,8 @@ def partitioned_history_export(spark: SparkSession, folder: str) -> DataFrame:
     out = session.work_path(spark, "history_export", folder)
     rows = materialize(partitioned.with_month(_history(spark, folder), "date"), "history")
     months = partitioned.touched_months(rows)
+    if not months:
+        return spark.createDataFrame([], "year int, month int, n_rows bigint")
     partitioned.replace_months(rows, out, months, ["location_id", "date"], cut_lineage=False)
     written = partitioned.read(spark, out).where(partitioned.in_months(months))
     return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -225,8 +225,10 @@ def nearest_places(points: DataFrame) -> DataFrame:
             .where(F.col("_level") < MAX_LEVEL)
             .withColumn("_level", F.col("_level") + 1)
         )
-    rep_nearest = settled[0]
-    for s in settled[1:]:
+    rep_nearest = members.sparkSession.createDataFrame(
+        [], "location_id bigint, nearest_location_id bigint, distance_km double"
+    )
+    for s in settled:
         rep_nearest = rep_nearest.unionByName(s)
     # A place sharing its coordinates has a neighbour at distance 0: the smallest other id there.
     stacked = members.select(

@@ -71,6 +71,8 @@ def kmeans(features: DataFrame, k: int = CLUSTERS, max_rounds: int = MAX_ROUNDS)
     cluster keeps its centre.
     """
     start = features.orderBy("location_id").limit(k).collect()
+    if not start:
+        return features.select("location_id", F.lit(0).alias("cluster"))
     centres = [tuple(float(r[c]) for c in FEATURES) for r in start]
     previous: list[tuple[float, ...]] | None = None
     for _ in range(max_rounds):

@@ -67,7 +67,11 @@ def split_by_date(examples: DataFrame, share: float = HOLD_OUT_SHARE) -> tuple[D
 
 def rain_classifier(history: DataFrame) -> DataFrame:
     """Scores held-out days: location_id, date, rain_observed, rain_probability, rain_predicted."""
-    train, held_out = split_by_date(materialize(rain_examples(history), "rain_examples"))
+    examples = materialize(rain_examples(history), "rain_examples")
+    if examples.isEmpty():
+        columns = "location_id bigint, date date, rain_observed boolean, rain_probability double, rain_predicted boolean"
+        return examples.sparkSession.createDataFrame([], columns)
+    train, held_out = split_by_date(examples)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=RAIN_FEATURES, outputCol="_raw"),
@@ -129,6 +133,9 @@ def fit_normals(examples: DataFrame):
 def normal_residuals(history: DataFrame, places: DataFrame) -> DataFrame:
     """Per place: days, mean residual and residual RMS of the fitted normal."""
     examples = materialize(normal_examples(history, places), "normal_examples")
+    if examples.isEmpty():
+        columns = "location_id bigint, n_days bigint, mean_residual double, rmse double"
+        return examples.sparkSession.createDataFrame([], columns)
     model, assembled = fit_normals(examples)
     residual = F.col("temperature_2m_max") - F.col("prediction")
     return (

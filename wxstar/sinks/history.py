@@ -12,12 +12,16 @@ months were being replaced is repaired by running it again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from wxstar import schemas
 from wxstar.operators import history as hist
 from wxstar.session import materialize
 from wxstar.sinks import partitioned
 
 STORED_COLUMNS = [*hist.HISTORY_COLUMNS, "arrival_seq"]
+_TYPES = {f.name: f for f in [*schemas.DAILY_RAW.fields[:5], *schemas.PAYLOAD_DAYS.fields]}
+HISTORY = T.StructType([_TYPES[c] for c in hist.HISTORY_COLUMNS])
 _IDENTITY = ["location_id", "date", "arrival_seq"]
 
 
@@ -54,8 +58,9 @@ def upsert(updates: DataFrame, path: str) -> bool:
 
 
 def current_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The history columns of the stored rows."""
-    return read_current(spark, path).select(*hist.HISTORY_COLUMNS)
+    """The history columns of the stored rows; none before the first upsert."""
+    rows = read_current(spark, path)
+    return spark.createDataFrame([], HISTORY) if rows is None else rows.select(*hist.HISTORY_COLUMNS)
 
 
 def months_of(df: DataFrame) -> list[tuple[int, int]]:
