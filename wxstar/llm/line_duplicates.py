@@ -105,12 +105,7 @@ def _signed(buckets: int) -> Callable:
             ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[lines.row]
             known, first = np.unique(hashes, return_index=True)
             data, offsets = T.gathered(lines, first, lines.data)
-            ends, shingles = T.characters(T.Chunk(chunk.rows, data, offsets), SHINGLE_CHARACTERS)
-            minima = _signatures(ends, shingles)
-            keys = np.zeros((BANDS, len(first)), np.uint64)
-            for k in range(ROWS):
-                keys = T.mix(keys + minima[:, k::ROWS].T)
-            keys = (keys + np.arange(BANDS, dtype=np.uint64)[:, None]).ravel()
+            keys = np.concatenate([_band_keys(part) for part in T.parts(data, offsets)], axis=1).ravel()
             # Half of a key is enough inside a bucket: lines that meet are compared anyway.
             halves = (keys >> np.uint64(32)).astype(np.uint32)
             banded = packed(
@@ -125,6 +120,15 @@ def _signed(buckets: int) -> Callable:
     return run
 
 
+def _band_keys(lines: T.Chunk) -> np.ndarray:
+    """The keys of every line, one row per band."""
+    minima = _signatures(*T.characters(lines, SHINGLE_CHARACTERS))
+    keys = np.zeros((BANDS, len(minima)), np.uint64)
+    for k in range(ROWS):
+        keys = T.mix(keys + minima[:, k::ROWS].T)
+    return keys + np.arange(BANDS, dtype=np.uint64)[:, None]
+
+
 def _signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """One-permutation MinHash: every shingle falls into one slot, which keeps its least hash.
 

@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxstar.llm.text import CHUNK_BYTES, Chunk, chunks, mix
+from wxstar.llm.text import CACHED_BYTES, Chunk, chunks, mix
 from wxstar.operators.components import connected_components
 from wxstar.session import materialize
 
+_FEW = 24  # members of a group that are compared one against all
+
 Shingler = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
 
@@ -78,7 +80,7 @@ def _links(rows: DataFrame, percent: int, shingler: Shingler) -> DataFrame:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], shingler: Shingler, max_values: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], shingler: Shingler, max_values: int = 2 * CACHED_BYTES
 ) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
     """Shingle sets of sorted rows, cut only between keys: (key, id, row offsets, values)."""
     keys, ids, sizes, values, held = [], [], [], [], 0
@@ -87,7 +89,7 @@ def whole_groups(
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         return np.concatenate(keys), pa.concat_arrays(ids), offsets, np.concatenate(values)
 
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, max_bytes=max_values):
         key = chunk.column("key").to_numpy(zero_copy_only=False)
         offsets, shingle = shingler(chunk)
         cut = int(np.argmax(key != keys[-1][-1])) if keys and key[-1] != keys[-1][-1] else 0
@@ -120,7 +122,7 @@ def exact_classes(
     n, size = len(key), np.diff(offsets)
     row = np.repeat(np.arange(n), size)
     scoped = values ^ mix(key.astype(np.uint64))[row]
-    order = np.argsort(scoped, kind="stable")
+    order = np.argsort(scoped)
     ranked = scoped[order]
     fresh = np.ones(len(ranked), bool)
     fresh[1:] = ranked[1:] != ranked[:-1]
@@ -155,14 +157,35 @@ def exact_classes(
             a, b = root(i), root(int(other))
             parent[max(a, b)] = min(a, b)
 
-    # Every row against the first of its key, all at once: that row leads the postings it is in.
+    # Every row against the first of its key, all at once. Each posting says in bits who holds it.
     start = np.flatnonzero(np.append(np.ones(min(n, 1), bool), key[1:] != key[:-1]))
     members = np.diff(np.append(start, n))
     head = np.repeat(start, members)
-    with_head = np.bincount(row[owner[begin][posting] == head[row]], minlength=n) if n else size
-    linked = (with_head > 0) & (100 * with_head >= percent * (size + size[head] - with_head))
-    parent[linked] = head[linked]
-    settled = np.repeat((np.add.reduceat(linked, start) == members) | (members < 3), members) if n else linked
+    place = np.uint32(1) << np.minimum(np.arange(n) - head, 31).astype(np.uint32)
+    held = np.bitwise_or.reduceat(place[owner], begin)[posting] if n and len(begin) else place[:0]
+
+    def linked_to(k: int, row: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """Rows, of those given by their shingles, that are linked to member k of their group."""
+        shared = np.bincount(row[(held >> np.uint32(k) & 1).astype(bool)], minlength=n)
+        at = np.flatnonzero(shared)
+        return at[100 * shared[at] >= percent * (size[at] + size[head[at] + k] - shared[at])]
+
+    first = linked_to(0, row, held)
+    parent[first] = head[first]
+    linked = parent != np.arange(n)
+    linked[start] = size[start] > 0
+    settled = (np.add.reduceat(linked, start) == members) | (members < 3) if n else linked
+    # Small groups that are not all like their first member: the same with each other member.
+    few = np.repeat(~settled & (members <= _FEW), members) if n else linked
+    inside = np.flatnonzero(few[row])
+    row_of, held_of, many_of = row[inside], held[inside], np.repeat(members, members)[row[inside]]
+    for k in range(1, int(many_of.max(initial=0)) - 1):
+        wide = many_of > k + 1
+        row_of, held_of, many_of = row_of[wide], held_of[wide], many_of[wide]
+        for i in map(int, linked_to(k, row_of, held_of)):
+            a, b = root(i), root(int(head[i]) + k)
+            parent[max(a, b)] = min(a, b)
+    settled = few | (np.repeat(settled, members) if n else few)
 
     # Postings hold rows of one key only, so all other groups can be settled in one sweep.
     free, pivot = (size > 0) & ~settled, np.zeros(n, bool)

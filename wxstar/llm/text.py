@@ -16,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
+CACHED_BYTES = 1 << 17
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = int(_RANDOM.integers(1, 1 << 62)) * 2 + 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_CHARACTER_STEP = np.uint64(int(_RANDOM.integers(1, 1 << 62)) * 2 + 1)
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -50,9 +52,12 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit hashes."""
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> np.uint64(31))
+    h *= np.uint64(0x9E3779B97F4A7C15)
+    h ^= h >> np.uint64(29)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(32)
+    return h
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +102,15 @@ def chunks(
             row = end
 
 
+def parts(data: np.ndarray, offsets: np.ndarray, max_bytes: int = CACHED_BYTES) -> Iterator[Chunk]:
+    """Cuts texts at row borders into parts whose working arrays stay in a processor's cache."""
+    row = 0
+    while row < len(offsets) - 1:
+        end = max(int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1, row + 1)
+        yield Chunk(None, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        row = end
+
+
 class Spans:
     """Hashes of any spans of one byte array, from one pass of running sums."""
 
@@ -196,17 +210,42 @@ def characters(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A shorter row that is not empty has one hash, of all its characters.
     """
-    data = LOWER_CASE[chunk.data]
-    at = np.flatnonzero((data & 0xC0) != 0x80)
-    offsets = np.searchsorted(at, chunk.offsets)
+    codes, offsets = _characters(chunk)
     counts = np.diff(offsets)
     many = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
-    ends = np.concatenate([[0], np.cumsum(many)])
-    first = np.repeat(offsets[:-1] - ends[:-1], many) + np.arange(ends[-1])
-    stop = np.minimum(first + size, len(at))
+    total = codes.copy()
+    for k in range(1, min(size, len(codes))):
+        total *= _CHARACTER_STEP
+        total[:-k] += codes[k:]
     short = np.flatnonzero((counts > 0) & (counts < size))
-    stop[ends[short]] = offsets[short + 1]
-    return ends, Spans(data).hashes(at[first], np.append(at, len(data))[stop])
+    first = offsets[short]
+    whole = codes[first]
+    for k in range(1, size - 1):
+        longer = counts[short] > k
+        whole[longer] = whole[longer] * _CHARACTER_STEP + codes[first[longer] + k]
+    begins = np.ones(len(codes), bool)
+    filled = counts > 0
+    for k in range(1, size):
+        begins[np.maximum(offsets[1:] - k, offsets[:-1])[filled]] = False
+    begins[first] = True
+    total[first] = whole
+    return np.concatenate([[0], np.cumsum(many)]), mix(total[begins])
+
+
+def _characters(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every character, A-Z as a-z, and the row offsets counted in characters."""
+    data = LOWER_CASE[chunk.data]
+    inner = (data & 0xC0) == 0x80
+    tails, heads = np.flatnonzero(inner), np.flatnonzero(data >= 0xC0)
+    codes = data[~inner].astype(np.uint64)
+    at = heads - np.searchsorted(tails, heads)
+    for k in range(1, 4):
+        longer = heads + k < len(data)
+        heads, at = heads[longer], at[longer]
+        longer = inner[heads + k]
+        heads, at = heads[longer], at[longer]
+        codes[at] = codes[at] << np.uint64(8) | data[heads + k]
+    return codes, chunk.offsets - np.searchsorted(tails, chunk.offsets)
 
 
 def gathered(w: Words, chosen: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
