@@ -4,7 +4,8 @@ Text that a public vocabulary was built for splits into long pieces; markup debr
 foreign encodings and keyboard noise fall apart into short pieces or single bytes.
 Three figures per document carry the verdict: letters per token (over words without a
 digit), the share of byte-fallback tokens, and the entropy of its tokens. Each has a band per language;
-a document outside any band is rejected.
+a document outside any band is rejected. Other languages in scripts beyond Latin, which the
+vocabulary may not know, are not held to its byte share.
 
 Every distinct word of a chunk is tokenised once, whole texts are measured, and no
 row leaves its task, so the job has no shuffle.
@@ -30,6 +31,9 @@ MAX_REPEAT_PERCENT = 50
 BANDS = {"de": (1.95, 9.0), "en": (1.9, 9.0), "es": (1.7, 9.0), "fr": (1.7, 9.0)}
 OTHER_BAND = (0.8, 9.0)
 MAX_BYTE_SHARE = 0.25
+# Scripts beyond Latin that the vocabulary spells in single characters or bytes: a letter of four
+# bytes gives a quarter of a letter per token. Token entropy alone tells noise from prose there.
+SPELLED_BAND = (0.25, 9.0)
 LEAST_ENTROPY_SHARE = 0.25  # of the largest entropy that so many tokens can have
 
 MEASURES = (
@@ -38,7 +42,8 @@ MEASURES = (
     "byte_share double, token_entropy double"
 )
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(0xC0, 256)])
+_LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(0xC3, 256)])  # 0xC2 begins signs only
+_BEYOND_LATIN = np.arange(256) >= 0xCD  # first bytes of letters from Greek on
 _DIGITS = np.isin(np.arange(256), list(b"0123456789"))
 _CHARACTERS = (np.arange(256) & 0xC0) != 0x80
 
@@ -66,7 +71,7 @@ def quality_report(docs: DataFrame, model: bytes, bands: dict = BANDS) -> DataFr
 
 
 def passing(docs: DataFrame, model: bytes, bands: dict = BANDS) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs`` that the rules keep, with all their columns; null and empty texts go."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, measures in _measured(batches, model, bands):
@@ -99,8 +104,11 @@ def _measured(
         byte_share = np.bincount(of_row[is_byte[tokens]], minlength=w.n_rows) / some
         entropy = _entropy(tokens, of_row, count)
         lang = chunk.column("lang").cast(pa.string()).to_pylist()
-        low, high = np.array([bands.get(x, OTHER_BAND) for x in lang]).reshape(-1, 2).T
-        fits = (letters >= low) & (letters <= high) & (byte_share <= MAX_BYTE_SHARE)
+        spelled = 2 * _inside(chunk, _BEYOND_LATIN) > _inside(chunk, _LETTERS)
+        spelled &= np.array([x not in bands for x in lang], bool)
+        others = [SPELLED_BAND if x else OTHER_BAND for x in spelled]
+        low, high = np.array([bands.get(x, other) for x, other in zip(lang, others)]).reshape(-1, 2).T
+        fits = (letters >= low) & (letters <= high) & (spelled | (byte_share <= MAX_BYTE_SHARE))
         fits &= entropy >= LEAST_ENTROPY_SHARE * np.log2(some)
         out |= {"kept": fits & ~out["base_failed"], "n_tokens": count, "letters_per_token": letters}
         yield chunk, out | {"byte_share": byte_share, "token_entropy": entropy}
