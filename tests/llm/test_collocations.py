@@ -75,6 +75,16 @@ def test_phrases_that_no_task_picked_are_spelled_later(spark, monkeypatch):
     assert sorted(map(tuple, C.collocations(docs, 4, 10, 50).collect())) == expected(rows, 4, 10, 50)
 
 
+def test_only_wanted_phrases_are_spelled(spark, monkeypatch):
+    monkeypatch.setattr(C, "LEVEL_BITS", 1)
+    monkeypatch.setattr(C, "SPELLED_SLOTS", 2)
+    rows = spark.createDataFrame([(i, f"a b c{i} d{i} e{i}", "en", 7, i) for i in range(200)],
+                                 "doc_id long, text string, lang string, seed long, key long")
+    counts = C._counted(rows, 3).where("n >= 100 AND phrase & 1 = 1")
+    spelled = C._spelled(rows, 3, counts, 64)
+    assert [r.words for r in spelled.select("words").collect()] == ["a b"]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd(spark)
     rows = [(doc_id, text, lang) for doc_id, text, _, lang in ODD_ROWS]
