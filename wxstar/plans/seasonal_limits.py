@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxstar.functions import instants
-from wxstar.session import none_if_missing
+from wxstar.session import materialize, none_if_missing
 
 SKETCH_SIZE = 2000
 """Items of a sketch's top level: ranks are off by 0.25% of the values or less in 99 of 100 sketches."""
@@ -43,10 +43,11 @@ def limits(spark: SparkSession, target: str) -> DataFrame:
 def range_check(clean: DataFrame, target: str) -> DataFrame:
     """Takes clean rows in by year of landing; counts per place and month what lies outside the limits."""
     spark = clean.sparkSession
-    readings = clean.where("temperature_2m_max IS NOT NULL").select(
+    # Written once: every load and the final count read it, and none cleans the landed rows again.
+    readings = materialize(clean.where("temperature_2m_max IS NOT NULL").select(
         "location_id", F.month("date").alias("month"), F.col("temperature_2m_max").alias("value"),
         F.year(instants.utc_date(F.col("landed_at"))).alias("load"),
-    )
+    ), "seasonal-readings")
     for year in sorted(r["load"] for r in readings.select("load").distinct().collect()):
         store_load(readings.where(F.col("load") == year), target, year)
     return readings.join(limits(spark, target), ["location_id", "month"]).groupBy("location_id", "month").agg(
