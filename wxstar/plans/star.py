@@ -31,6 +31,16 @@ READING_KEY = [
     "sunrise",
     "sunset",
 ]
+# The same once its label, day and weather code are keys.
+FACT_KEY = [
+    "date_id",
+    "location_id",
+    "condition_id",
+    *[m for m in schemas.MEASURES if m != "weather_code"],
+    "daylight_duration",
+    "sunrise",
+    "sunset",
+]
 
 
 @dataclass(frozen=True)
@@ -108,19 +118,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]):
     return joined.drop(*[f"_k_{c}" for c in cols])
 
 
-def fact_rows(
+def keyed_readings(
     readings: DataFrame,
     dim_date: DataFrame,
     dim_location: DataFrame,
     dim_condition: DataFrame,
 ) -> DataFrame:
-    """One row per distinct reading with its three dimension keys and ``_first``, not yet numbered."""
-    facts = readings.groupBy(*READING_KEY).agg(F.min("_seen").alias("_first"))
-    facts = facts.join(F.broadcast(dim_date.select("date", "date_id")), "date", "left")
-    facts = _null_safe_join(
-        facts, dim_condition.select("weather_code", "condition_id"), ["weather_code"]
+    """Every reading with its three dimension keys in place of label, day and code, and ``_seen``."""
+    rows = readings.select(*READING_KEY, "_seen")
+    rows = rows.join(F.broadcast(dim_date.select("date", "date_id")), "date", "left")
+    rows = _null_safe_join(
+        rows, dim_condition.select("weather_code", "condition_id"), ["weather_code"]
     )
-    return _null_safe_join(facts, dim_location, schemas.LOCATION_LABEL)
+    return _null_safe_join(rows, dim_location, schemas.LOCATION_LABEL).select(*FACT_KEY, "_seen")
+
+
+def fact_rows(
+    readings: DataFrame,
+    dim_date: DataFrame,
+    dim_location: DataFrame,
+    dim_condition: DataFrame,
+) -> DataFrame:
+    """One row per distinct reading with its three dimension keys and ``_first``, not yet numbered.
+
+    Readings get their keys first, so that no later shuffle carries the labels.
+    """
+    rows = keyed_readings(readings, dim_date, dim_location, dim_condition)
+    return rows.groupBy(*FACT_KEY).agg(F.min("_seen").alias("_first"))
 
 
 def number_facts(rows: DataFrame) -> DataFrame:
