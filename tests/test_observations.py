@@ -126,6 +126,22 @@ def test_seasonal_limits_are_within_their_rank_error(spark, scratch_dir, loads):
         assert (r.n_below, r.n_above) == ((v < r.low).sum(), (v > r.high).sum())
 
 
+def test_seasonal_limits_read_the_clean_rows_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40).selectExpr(
+        "1L AS location_id", "DATE'2024-01-05' AS date", "double(id) AS temperature_2m_max",
+        "timestamp_seconds(1500000000 + id % 4 * 40000000) AS landed_at",
+    )
+    assert seasonal_limits.range_check(rows.mapInArrow(counted, rows.schema), scratch_dir).first().n_values == 40
+    assert read.value == 40
+
+
 def test_probability_of_a_normal_value(spark):
     z = [i / 10 for i in range(-60, 61)]
     rows = spark.createDataFrame([(x,) for x in z], "z double").select("z", two_sided_p(F.col("z")).alias("p")).collect()
