@@ -21,6 +21,14 @@ def test_one_far_out_number_does_not_gather_the_rows(spark):
     assert found[-1] == (2**62, 20_001)
 
 
+def test_numbering_moves_no_row_after_dealing(spark):
+    numbered = keys.number_rows(spark.range(1000).withColumnRenamed("id", "seq"), ["seq"], "n")
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    # The only window runs over the sizes of the ranges.
+    assert "row_number" not in plan
+    assert numbered.where("n <> seq + 1").isEmpty()
+
+
 def test_repeated_and_later_loads_keep_earlier_rows(spark, scratch_dir):
     raw = read_daily_raw(spark, table_path(landing("odd"), "daily_raw")).where("landed_at is not null")
     early = raw.where("arrival_seq % 2 = 0")

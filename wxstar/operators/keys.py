@@ -6,8 +6,8 @@ equal numbers of rows however unevenly the key is spread, and each range is
 numbered on its own. A range starts after the number of rows in the ranges
 before it, taken from a running sum over the small table of range sizes.
 
-The dealt rows are written once, so sizes and numbering see the same ranges,
-and a task recomputed after a lost executor produces the same keys. The key
+The dealt rows are written once, in order and with their places in the range,
+so sizes and numbering see the same ranges, no row moves again, and a task recomputed after a lost executor produces the same keys. The key
 is the rank in the full (unique) order, whatever the ranges were.
 """
 
@@ -22,20 +22,21 @@ from wxstar.session import materialize
 def number_rows(df: DataFrame, order: list[str | Column], id_col: str) -> DataFrame:
     """Adds ``id_col`` = 1..n in ascending order of ``order`` (a unique key)."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    dealt = df.repartitionByRange(*cols).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(dealt, "numbering")
+    dealt = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    # Spark's own ids count the rows of each range from 0 in their lower 33 bits.
+    ranges = materialize(dealt.withColumn("_at", F.monotonically_increasing_id()), "numbering")
+    ranges = ranges.withColumn("_range", F.shiftright("_at", 33))
     sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range, so the broadcast is bounded by the number of shuffle partitions.
     offsets = sizes.select(
         "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    inside = Window.partitionBy("_range").orderBy(*cols)
+    inside = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     return (
-        ranges.withColumn("_i", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_range")
-        .withColumn(id_col, (F.col("_offset") + F.col("_i")).cast("bigint"))
-        .drop("_range", "_i", "_offset")
+        ranges.join(F.broadcast(offsets), "_range")
+        .withColumn(id_col, (F.col("_offset") + inside).cast("bigint"))
+        .drop("_range", "_at", "_offset")
     )
 
 
