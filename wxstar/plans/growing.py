@@ -22,16 +22,6 @@ from wxstar.operators import keys
 from wxstar.plans import star
 from wxstar.session import materialize, none_if_missing
 
-# What tells two readings apart once labels, days and codes are keys.
-_READING = [
-    "date_id",
-    "location_id",
-    "condition_id",
-    *[m for m in schemas.MEASURES if m != "weather_code"],
-    "daylight_duration",
-    "sunrise",
-    "sunset",
-]
 _FACT = T.StructType(
     [
         T.StructField("fact_id", T.LongType()),
@@ -99,8 +89,8 @@ def append_load(raw: DataFrame, target: str, year: int) -> int:
         table, added = _add(spark, target, part, name, build(new))
         dimensions.append(table)
         total += added
-    found = star.fact_rows(readings, *dimensions).withColumnRenamed("_first", "_seen")
-    new = _lacking(read_table(spark, target, "fact_weather"), found, _READING)
+    found = star.keyed_readings(readings, *dimensions)
+    new = _lacking(read_table(spark, target, "fact_weather"), found, star.FACT_KEY)
     numbered = keys.number_rows(new, ["_seen"], "fact_id").withColumn("load_year", F.lit(year))
     total += _add(spark, target, part, "fact_weather", numbered)[1]
     if total:
