@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from samples import LOWER, ODD_ROWS, odd
 
@@ -90,3 +92,16 @@ def test_odd_rows_and_empty_tables(spark):
     rows = [(doc_id, text, lang) for doc_id, text, _, lang in ODD_ROWS]
     assert sorted(map(tuple, C.collocations(docs).collect())) == expected(rows, 5, 100, 2000) != []
     assert C.collocations(docs.limit(0)).count() == 0
+
+
+def test_held_phrases_are_counted_in_little_more_memory_than_they_take():
+    rng = np.random.default_rng(3)
+    held = [rng.integers(0, 1 << 18, 1 << 18, dtype=np.uint64) for _ in range(8)]
+    hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+    found = pa.Table.from_batches(C._tallied(held[:])).group_by("phrase").aggregate([("n", "sum")]).sort_by("phrase")
+    assert found["phrase"].to_numpy().tolist() == hashes.tolist() and found["n_sum"].to_numpy().tolist() == counts.tolist()
+    tracemalloc.start()
+    rows = max(batch.num_rows for batch in C._tallied(held[:]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * sum(h.nbytes for h in held) and rows <= C.BATCH
