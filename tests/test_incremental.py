@@ -218,6 +218,15 @@ def test_batch_without_accepted_payloads_keeps_previous_star(spark, scratch_dir)
     assert snapshot.latest_snapshot(spark, target) == first.snapshot_id
 
 
+def test_the_star_is_built_from_rows_without_their_fetch(spark, scratch_dir, monkeypatch):
+    from wxstar.plans import batch
+
+    written, write = [], batch.materialize
+    monkeypatch.setattr(batch, "materialize", lambda df, *a: written.append(df.columns) or write(df, *a))
+    batch.star_from_daily(read_daily_raw(spark, f"{landing(FOLDER)}/daily_raw.parquet"), f"{scratch_dir}/star")
+    assert written and not {"fetch_seq", "fetched_at", "landed_at"} & set(written[0])
+
+
 def test_fail_mode_publishes_nothing_when_input_is_rejected(spark, scratch_dir):
     from wxstar.plans import batch
 

@@ -24,7 +24,7 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str) -> DataFr
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     dealt = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     # Spark's own ids count the rows of each range from 0 in their lower 33 bits.
-    ranges = materialize(dealt.withColumn("_at", F.monotonically_increasing_id()), "numbering")
+    ranges = materialize(dealt.withColumn("_at", F.monotonically_increasing_id()), "numbering", "zstd")
     ranges = ranges.withColumn("_range", F.shiftright("_at", 33))
     sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -81,7 +81,9 @@ def star_from_daily(raw: DataFrame, target: str, on_error: str = "quarantine") -
     runs, so the row accounting costs no extra pass over the landed rows.
     """
     _check_mode(on_error)
-    clean = materialize(clean_ops.daily_clean(raw), "clean")
+    # The star has no column for the fetch a reading came from, so these only tell copies apart.
+    clean = clean_ops.daily_clean(raw).drop("fetch_seq", "fetched_at", "landed_at")
+    clean = materialize(clean, "clean", "zstd")
     landed = Observation("landed")
     parsed = clean_ops.with_parsed_times(raw).observe(
         landed,
