@@ -121,6 +121,17 @@ def test_staged_run_without_accepted_responses_publishes_nothing(spark, scratch_
     assert snapshot.latest_snapshot(spark, f"{scratch_dir}/star") == first
 
 
+def test_first_arrivals_are_found_without_moving_whole_rows(spark, scratch_dir):
+    land, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    for arrivals in ((10, 31), (5, 32), (7, 33)):
+        rows = [landed_day(arrivals[0]), landed_day(arrivals[1], location_id=arrivals[1])]
+        rows = spark.createDataFrame(rows, schemas.DAILY_RAW)
+        rows.coalesce(1).write.mode("append").parquet(f"{land}/daily_raw.parquet")
+        daily_stream.append_clean(spark, land, out, f"{scratch_dir}/checkpoint")
+    found = daily_stream.appended_arrivals(spark, out)
+    assert sorted(r.arrival_seq for r in found.collect()) == [5, 31, 32, 33]
+
+
 def test_append_keeps_the_smaller_arrival_and_reads_folders(spark, scratch_dir):
     land, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     for arrival in (10, 5, 7):
