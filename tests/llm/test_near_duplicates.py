@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from wxstar.llm.linking import linked_components
+from wxstar.llm.linking import exact_classes, linked_components
 from wxstar.llm.near_duplicates import PERCENT, near_duplicates, word_sets
+from wxstar.llm.text import distinct
 
 
 def shingle_set(text):
@@ -75,3 +77,36 @@ def test_odd_rows(spark):
         (None, 1, None, True), (6, 1, 6, True), (7, 1, 7, True),
     }
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("members", [1, 2, 3, 32, 33, 60])
+def test_classes_of_rows_that_repeat_shingles(members):
+    # Made-up hashes: every row changes a few of the row before it and holds some of them twice.
+    rng = np.random.default_rng(members)
+    keys, rows = [], []
+    for key in range(3):
+        row = rng.integers(0, 1 << 63, 40).astype(np.uint64)
+        for _ in range(members):
+            row = row.copy()
+            row[: rng.integers(0, 8)] = rng.integers(0, 1 << 63)
+            keys.append(key)
+            rows.append(np.concatenate([row, row[:: rng.integers(1, 9)]]))
+    sets, label = [set(r.tolist()) for r in rows], list(range(len(rows)))
+    links = [
+        (a, b) for a in label for b in range(a)
+        if keys[a] == keys[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    for _ in rows:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    offsets = np.cumsum([0, *map(len, rows)])
+    assert exact_classes(np.array(keys), offsets, np.concatenate(rows), 80).tolist() == label
+
+
+def test_distinct_values_of_short_and_long_rows():
+    sizes = [3, 0, 5000, 1, 4096, 9000]
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    values = np.random.default_rng(5).integers(0, 3000, len(row)).astype(np.uint64)
+    offsets, found = distinct(row, values, len(sizes))
+    for i in range(len(sizes)):
+        assert found[offsets[i] : offsets[i + 1]].tolist() == sorted(set(values[row == i].tolist()))
