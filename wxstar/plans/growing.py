star_append_load: read each load once and compare facts by day

Symptom: A load searched the whole landing five times, and regrouped every fact of the star to find the new ones.
Evidence: Over 2.2 million landed rows in eight yearly loads, 113.8 million rows were read and 769 MB shuffled; the facts' regrouping grew from 36 to 132 MB a load.
Fix: Write the rows of a load once and build the quarantine and all four tables from them. Compare new readings only with facts of the same days. List the published loads once a load.
Effect: at 1 GB of input CPU 1662 -> 1027 s, shuffle 7.93 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 6.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 5386 -> 4593 s, shuffle 48.50 -> 20.45 GB, spill 1.36 -> 0.00 GB, read 53.72 -> 35.65 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 885 -> 638 MB; with hot keys, at 1 GB of input CPU 1436 -> 1061 s, shuffle 8.17 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 6.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -43,12 +43,16 @@ def _parts(spark: SparkSession, target: str) -> list[str]:
     return sorted(r.part for r in manifests.collect())
 
 
-def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """One table of the star as published by now; without any load it is empty."""
-    parts = [f"{target}/parts/{part}/{name}" for part in _parts(spark, target)]
+def _read_parts(spark: SparkSession, target: str, name: str, parts: list[str]) -> DataFrame:
+    """One table of the star as the given loads left it; without any load it is empty."""
     if not parts:
         return spark.createDataFrame([], TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(*parts)
+    return spark.read.schema(TABLES[name]).parquet(*[f"{target}/parts/{part}/{name}" for part in parts])
+
+
+def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One table of the star as published by now; without any load it is empty."""
+    return _read_parts(spark, target, name, _parts(spark, target))
 
 
 def _lacking(known: DataFrame, found: DataFrame, key: list[str]) -> DataFrame:
@@ -59,9 +63,18 @@ def _lacking(known: DataFrame, found: DataFrame, key: list[str]) -> DataFrame:
     return groups.where("_old = 0").drop("_old")
 
 
-def _add(spark: SparkSession, target: str, part: str, name: str, new: DataFrame) -> tuple[DataFrame, int]:
-    """Writes the rows that a load adds to a table, numbered on from the last key."""
-    known = read_table(spark, target, name)
+def _on_days_of(readings: DataFrame, dim_date: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts that lie on a day of ``readings``: no other can equal one of them.
+
+    The list is bounded by the calendar. As a filter it reaches the scan, which skips files of other days.
+    """
+    days = readings.select("date").distinct().join(F.broadcast(dim_date), "date").select("date_id")
+    return facts.where(F.col("date_id").isin([r["date_id"] for r in days.collect()]))
+
+
+def _add(known: DataFrame, target: str, part: str, name: str, new: DataFrame) -> tuple[DataFrame, int]:
+    """Writes the rows that a load adds to the ``known`` ones of a table, numbered on from the last key."""
+    spark = known.sparkSession
     number = TABLES[name].fieldNames()[0]
     rows = new.withColumn(number, F.col(number) + F.lit(known.count()))
     path = f"{target}/parts/{part}/{name}"
@@ -77,22 +90,27 @@ def append_load(raw: DataFrame, target: str, year: int) -> int:
     """
     spark = raw.sparkSession
     part = f"{year:04d}-{uuid.uuid4().hex}"
-    clean_ops.daily_quarantine(raw).write.parquet(f"{target}/quarantine/{part}")
-    readings = star.clean_readings(clean_ops.usable_rows(raw))
+    published = _parts(spark, target)
+    # Written once: the quarantine and all four tables read these rows, and none searches the landing again.
+    load = materialize(raw, "load", "zstd")
+    clean_ops.daily_quarantine(load).write.parquet(f"{target}/quarantine/{part}")
+    readings = star.clean_readings(clean_ops.usable_rows(load))
     dimensions, total = [], 0
     for name, key, build in (
         ("dim_date", ["date"], star.build_dim_date),
         ("dim_location", schemas.LOCATION_LABEL, star.build_dim_location),
         ("dim_weather_condition", ["weather_code"], star.build_dim_condition),
     ):
-        new = materialize(_lacking(read_table(spark, target, name), readings, key), f"new-{name}")
-        table, added = _add(spark, target, part, name, build(new))
+        known = _read_parts(spark, target, name, published)
+        new = materialize(_lacking(known, readings, key), f"new-{name}")
+        table, added = _add(known, target, part, name, build(new))
         dimensions.append(table)
         total += added
     found = star.keyed_readings(readings, *dimensions)
-    new = _lacking(read_table(spark, target, "fact_weather"), found, star.FACT_KEY)
+    known = _read_parts(spark, target, "fact_weather", published)
+    new = _lacking(_on_days_of(readings, dimensions[0], known), found, star.FACT_KEY)
     numbered = keys.number_rows(new, ["_seen"], "fact_id").withColumn("load_year", F.lit(year))
-    total += _add(spark, target, part, "fact_weather", numbered)[1]
+    total += _add(known, target, part, "fact_weather", numbered)[1]
     if total:
         manifest = spark.createDataFrame([(part,)], "part string")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{target}/manifests/{part}")
