@@ -18,6 +18,7 @@ from wxstar.plans import analytics, models, staged
 from wxstar.plans import star as star_plan
 from wxstar.sinks import partitioned, snapshot, versioned
 from wxstar.sources import payloads as gate
+from wxstar.streaming import common
 from wxstar.streaming import daily as daily_stream
 from wxstar.streaming import payloads as payload_stream
 
@@ -132,6 +133,27 @@ def test_first_arrivals_are_found_without_moving_whole_rows(spark, scratch_dir):
     assert sorted(r.arrival_seq for r in found.collect()) == [5, 31, 32, 33]
 
 
+def test_append_reads_a_batch_once_for_clean_and_once_for_bad_rows(spark, scratch_dir, monkeypatch):
+    read, land, out = spark.sparkContext.accumulator(0), f"{scratch_dir}/landing", f"{scratch_dir}/out"
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted_landing(*args):
+        return common.read_landing(*args).mapInArrow(counted, schemas.DAILY_RAW)
+
+    monkeypatch.setattr(daily_stream, "read_landing", counted_landing)
+    # A repeated row without a day, and the same row landed again later.
+    for arrivals in ((1, 101, 101), (2, 101, 102)):
+        rows = [landed_day(a, None if a > 100 else "2026-06-10") for a in arrivals]
+        spark.createDataFrame(rows, schemas.DAILY_RAW).coalesce(1).write.mode("append").parquet(f"{land}/daily_raw.parquet")
+        daily_stream.append_clean(spark, land, out, f"{scratch_dir}/checkpoint")
+    assert read.value == 2 * 6
+    assert sorted(r.arrival_seq for r in spark.read.parquet(f"{out}/quarantine").collect()) == [101, 102]
+
+
 def test_append_keeps_the_smaller_arrival_and_reads_folders(spark, scratch_dir):
     land, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     for arrival in (10, 5, 7):
